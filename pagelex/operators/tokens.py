@@ -57,13 +57,15 @@ def view_index(docs: DataFrame, text_col: str = "text") -> DataFrame:
     window and the final grouping then run without another shuffle, and the
     text itself is not carried through the exploded rows.
     """
+    # Pieces and the parity of the first piece are computed once per
+    # document, in a projection of their own: expressions that sit next to
+    # a generator are evaluated per generated row.
     p = tx.pieces(text_col)
-    first_is_token = F.when(F.size(p) > 0, tx.is_token_piece(F.element_at(p, 1))).otherwise(True)
-    exploded = docs.select(
-        "doc_id",
-        F.when(first_is_token, 0).otherwise(1).alias("off"),
-        F.posexplode_outer(p).alias("i", "piece"),
-    )
+    cut = docs.select("doc_id", p.alias("pieces"))
+    first_is_token = F.when(F.size("pieces") > 0,
+                            tx.is_token_piece(F.element_at("pieces", 1))).otherwise(True)
+    cut = cut.select("doc_id", "pieces", F.when(first_is_token, 0).otherwise(1).alias("off"))
+    exploded = cut.select("doc_id", "off", F.posexplode_outer("pieces").alias("i", "piece"))
     w = (Window.partitionBy("doc_id").orderBy("i")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     located = exploded.select(

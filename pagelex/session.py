@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -79,3 +80,34 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Jobs that run pandas code on executors (``mapInPandas``,
+    ``applyInPandasWithState``) need the package there. When it is not
+    installed on the cluster, a zip of it is added once per session with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import pagelex
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pagelex_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(pagelex.__file__))
+    if "site-packages" in pkg_dir:
+        sc._pagelex_shipped = True
+        return
+    out_dir = tempfile.mkdtemp(prefix="pagelex-pyfiles-")
+    archive = os.path.join(out_dir, "pagelex.zip")
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    sc._pagelex_shipped = True
