@@ -29,7 +29,7 @@ def corrupt(pages: DataFrame) -> DataFrame:
 def last_revision_text(revision: str = "revision"):
     """Text of the last revision in document order; '' when it is empty,
     deleted or absent (never null)."""
-    return F.coalesce(F.element_at(F.col(revision), -1)["text"], F.lit(""))
+    return F.coalesce(F.try_element_at(F.col(revision), F.lit(-1))["text"], F.lit(""))
 
 
 def filter_namespace(pages: DataFrame, ns: int = MAIN_NAMESPACE) -> DataFrame:
@@ -112,7 +112,7 @@ def validation_report(pages: DataFrame, file_col: str = "dump_file", xml_col: st
     digest = element_digest(xml_col)
     is_sound = F.col("reason").isNull()
     main = is_sound & (F.col("ns") == MAIN_NAMESPACE)
-    empty = F.element_at(F.col("revision"), -1)["text"].isNull()
+    empty = F.try_element_at(F.col("revision"), F.lit(-1))["text"].isNull()
     per_file = pages.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("elements"),
         F.count_if(~is_sound).alias("corrupt"),

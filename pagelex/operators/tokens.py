@@ -63,7 +63,7 @@ def view_index(docs: DataFrame, text_col: str = "text") -> DataFrame:
     p = tx.pieces(text_col)
     cut = docs.select("doc_id", p.alias("pieces"))
     first_is_token = F.when(F.size("pieces") > 0,
-                            tx.is_token_piece(F.element_at("pieces", 1))).otherwise(True)
+                            tx.is_token_piece(F.try_element_at("pieces", F.lit(1)))).otherwise(True)
     cut = cut.select("doc_id", "pieces", F.when(first_is_token, 0).otherwise(1).alias("off"))
     exploded = cut.select("doc_id", "off", F.posexplode_outer("pieces").alias("i", "piece"))
     w = (Window.partitionBy("doc_id").orderBy("i")
@@ -120,7 +120,7 @@ def token_count_quantiles(docs: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     agg = docs.select(F.size(tx.tokens(text_col)).alias("n")).agg(
         F.percentile_approx("n", qs, accuracy).alias("v"))
     return agg.select(F.posexplode("v").alias("i", "tokens")).select(
-        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
+        F.try_element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("tokens").cast("bigint").alias("tokens"))
 
 
