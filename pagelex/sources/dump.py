@@ -48,14 +48,21 @@ def read_dump_elements(spark: SparkSession, path: str) -> DataFrame:
     """
     chunks = (spark.read.option("lineSep", PAGE_CLOSE).text(path)
               .select(F.col("_metadata.file_path").alias("dump_file"), F.col("value").alias("chunk")))
-    split = chunks.select("dump_file", F.instr("chunk", ROOT_CLOSE).alias("root_end"),
-                          F.split("chunk", PAGE_OPEN).alias("parts"))
-    split = split.select("dump_file", "root_end", "parts", F.size("parts").alias("n_parts"))
-    parts = (split.select("dump_file", "root_end", "n_parts", F.posexplode("parts").alias("k", "piece"))
+    return elements_from_chunks(chunks)
+
+
+def elements_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut records ending before ``</page>`` (columns dump_file, chunk) into
+    page elements. Only the last element of a record was closed by the
+    delimiter, and not when it holds the root's end tag (the file's tail,
+    where a cut-off element sits)."""
+    # The split array gets its own projection: expressions next to a
+    # generator are evaluated once per generated row.
+    split = chunks.select("dump_file", F.split("chunk", PAGE_OPEN).alias("parts"))
+    split = split.select("dump_file", "parts", F.size("parts").alias("n_parts"))
+    parts = (split.select("dump_file", "n_parts", F.posexplode("parts").alias("k", "piece"))
              .where(F.col("k") > 0))
-    # Only the last element of a record was closed by the delimiter, and
-    # not when the record is the file's tail (which holds the root's end).
-    complete = (F.col("k") == F.col("n_parts") - 1) & (F.col("root_end") == 0)
+    complete = (F.col("k") == F.col("n_parts") - 1) & (F.instr("piece", ROOT_CLOSE) == 0)
     xml = F.when(complete, F.concat(F.lit(PAGE_OPEN), "piece", F.lit(PAGE_CLOSE))) \
            .otherwise(F.concat(F.lit(PAGE_OPEN), "piece"))
     return parts.select("dump_file", xml.alias("xml"), complete.alias("complete"))

@@ -20,18 +20,6 @@ from pagelex.operators import pages as pg
 from pagelex.sources import dump
 
 
-def _elements_from_chunks(chunks: DataFrame) -> DataFrame:
-    split = chunks.select("dump_file", F.instr("chunk", dump.ROOT_CLOSE).alias("root_end"),
-                          F.split("chunk", dump.PAGE_OPEN).alias("parts"))
-    split = split.select("dump_file", "root_end", "parts", F.size("parts").alias("n_parts"))
-    parts = (split.select("dump_file", "root_end", "n_parts", F.posexplode("parts").alias("k", "piece"))
-             .where(F.col("k") > 0))
-    complete = (F.col("k") == F.col("n_parts") - 1) & (F.col("root_end") == 0)
-    xml = F.when(complete, F.concat(F.lit(dump.PAGE_OPEN), "piece", F.lit(dump.PAGE_CLOSE))) \
-           .otherwise(F.concat(F.lit(dump.PAGE_OPEN), "piece"))
-    return parts.select("dump_file", xml.alias("xml"), complete.alias("complete"))
-
-
 def extract_stream(spark: SparkSession, watch_dir: str, elements_dir: str, quarantine_dir: str,
                    checkpoint_dir: str, files_per_trigger: int = 1, trigger: str = "available"):
     """Watch ``watch_dir`` for dump files and record their page elements."""
@@ -40,7 +28,7 @@ def extract_stream(spark: SparkSession, watch_dir: str, elements_dir: str, quara
               .select(F.col("_metadata.file_path").alias("dump_file"), F.col("value").alias("chunk")))
 
     def record(batch: DataFrame, epoch_id: int) -> None:
-        pages = dump.parse_pages(_elements_from_chunks(batch), complete_col="complete")
+        pages = dump.parse_pages(dump.elements_from_chunks(batch), complete_col="complete")
         pages = pages.persist()
         (pg.corrupt(pages).select("dump_file", "reason", F.col("xml").alias("text"))
          .write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}"))

@@ -51,7 +51,7 @@ def _read_epochs(spark: SparkSession, out_dir: str, schema) -> DataFrame:
             .parquet(f"{out_dir.rstrip('/')}/epoch=*"))
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 500) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 20) -> DataFrame:
     return (spark.readStream.schema(schemas.UPSERTS)
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
@@ -60,7 +60,7 @@ def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: in
 # ---------------------------------------------------------------- index upserts
 
 def index_upserts(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str,
-                  checkpoint_dir: str, files_per_trigger: int = 500, trigger: str = "available"):
+                  checkpoint_dir: str, files_per_trigger: int = 20, trigger: str = "available"):
     """Keep a flat index current from the feed: rows with a null field go
     to ``quarantine_dir``; the others are lowercased and deduplicated on
     (term, doc_id, positions) with Spark's streaming deduplication state, so
@@ -108,7 +108,7 @@ def _null_safe_anti(new: DataFrame, seen: DataFrame | None, keys) -> DataFrame:
 
 
 def upsert_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_trigger: int = 500, trigger: str = "available"):
+                 files_per_trigger: int = 20, trigger: str = "available"):
     """Drop redelivered feed rows: each distinct (term, doc_id, positions,
     sent_at) row, nulls equal and values raw, is written once with the
     first batch it arrived in.
@@ -145,7 +145,7 @@ NEW_TERM_OUT = T.StructType([
 
 
 def new_terms(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-              files_per_trigger: int = 500, trigger: str = "available"):
+              files_per_trigger: int = 20, trigger: str = "available"):
     """Report each lowercase term the first time the feed brings it, with
     that batch and the term's rows in it. The terms written so far are the
     seen-term state; each micro-batch writes only terms not among them. The
@@ -180,7 +180,7 @@ WINDOW_STATE = T.StructType([
 
 
 def window_counts(spark: SparkSession, source_dir: str, out_dir: str, late_dir: str,
-                  checkpoint_dir: str, delay_hours: int = 2, files_per_trigger: int = 500,
+                  checkpoint_dir: str, delay_hours: int = 2, files_per_trigger: int = 20,
                   trigger: str = "available"):
     """Upserts per hour of send time, with a watermark ``delay_hours`` behind.
 
