@@ -129,3 +129,64 @@ def exact_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of stored articles whose texts are exactly identical."""
     from pagelex.operators import duplicates
     return duplicates.exact_duplicate_texts(tables.articles(spark, tables_dir))
+
+
+# SQL for DuckDB over the same tables (views named after them), stating
+# what the queries above return. DuckDB's lower() maps İ to a bare i and
+# never produces a final sigma, so the term expression spells out the
+# Unicode default full mapping for those two letters.
+TERM_OF_TOKEN_SQL = (r"lower(regexp_replace(replace({t}, 'İ', 'i' || chr(775)), "
+                     r"'(\p{{L}}\p{{M}}*)Σ(\p{{M}}*)$', '\1ς\2'))")
+TOKENS_SQL = r"""
+  SELECT doc_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+  FROM (SELECT doc_id, regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+') AS t FROM article_store)
+"""
+POSTINGS_SQL = f"""
+  SELECT term, doc_id, list_sort(list(pos)) AS positions
+  FROM (SELECT doc_id, pos, {TERM_OF_TOKEN_SQL.format(t='token')} AS term FROM ({TOKENS_SQL}))
+  GROUP BY term, doc_id
+"""
+TERM_STATISTICS_SQL = f"""
+  SELECT term, count(*) AS df, sum(len(positions)) AS cf FROM ({POSTINGS_SQL}) GROUP BY term
+"""
+SCAN_DOCUMENTS_SQL = "SELECT doc_id, title, text FROM article_store"
+PROJECT_DOCUMENT_TEXT_SQL = "SELECT doc_id, text FROM article_store"
+DISPLAY_TOKENS_SQL = f"SELECT doc_id, pos, token FROM ({TOKENS_SQL})"
+INDEX_KEYS_SQL = f"""
+  SELECT doc_id, pos, term FROM (
+    SELECT doc_id, pos, {TERM_OF_TOKEN_SQL.format(t='token')} AS term FROM ({TOKENS_SQL}))
+  WHERE term NOT IN ('der', 'die', 'und')
+"""
+TOP_TERMS_SQL = f"""
+  SELECT CAST(row_number() OVER (ORDER BY df DESC, cf DESC, term) AS INTEGER) AS rank, term, df, cf
+  FROM ({TERM_STATISTICS_SQL}) ORDER BY df DESC, cf DESC, term LIMIT 100
+"""
+STOPWORD_CANDIDATES_SQL = f"""
+  WITH s AS ({TERM_STATISTICS_SQL}),
+       n AS (SELECT count(DISTINCT doc_id) AS n FROM ({POSTINGS_SQL}))
+  SELECT term, df, df / n AS share FROM s, n WHERE df * 2 >= n
+"""
+LOOKUP_TERM_SQL = f"SELECT term, doc_id, positions FROM ({POSTINGS_SQL}) WHERE term = 'der'"
+LOOKUP_TERMS_SQL = f"""
+  SELECT term, count(*) AS documents, sum(len(positions)) AS occurrences FROM ({POSTINGS_SQL})
+  WHERE term IN ('der', 'und', 'über', 'nichtvorhanden') GROUP BY term
+"""
+PREFIX_LOOKUP_SQL = f"""
+  SELECT term, count(*) AS documents, sum(len(positions)) AS occurrences FROM ({POSTINGS_SQL})
+  WHERE starts_with(term, 'sch') GROUP BY term
+"""
+DOCUMENT_STATISTICS_SQL = f"""
+  SELECT a.doc_id, CAST(coalesce(length(a.text), 0) AS BIGINT) AS chars,
+         CAST(coalesce(t.tokens, 0) AS INTEGER) AS tokens,
+         CAST(coalesce(t.distinct_terms, 0) AS INTEGER) AS distinct_terms,
+         CAST(coalesce(t.longest, 0) AS INTEGER) AS longest_token
+  FROM article_store a LEFT JOIN (
+    SELECT doc_id, count(*) AS tokens,
+           count(DISTINCT {TERM_OF_TOKEN_SQL.format(t='token')}) AS distinct_terms,
+           max(length(token)) AS longest
+    FROM ({TOKENS_SQL}) GROUP BY doc_id) t ON a.doc_id = t.doc_id
+"""
+EXACT_DUPLICATE_TEXTS_SQL = """
+  SELECT min(doc_id) AS first_doc, list_sort(list(doc_id)) AS doc_ids, CAST(count(*) AS INTEGER) AS copies
+  FROM article_store WHERE text IS NOT NULL AND text <> '' GROUP BY text HAVING count(*) >= 2
+"""

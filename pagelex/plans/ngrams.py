@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagelex.operators import ngrams as ng
 from pagelex.plans import tables
+from pagelex.plans.corpus import TERM_OF_TOKEN_SQL
 from pagelex.sources import store
 
 FINGERPRINT_SIZE = 5
@@ -39,3 +40,27 @@ def multi_size_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_short_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which articles are too short for an n-gram record, per size."""
     return ng.short_documents(_docs(spark, tables_dir))
+
+
+# SQL for DuckDB over the same tables, stating what the queries return.
+
+TERM_ARRAYS_SQL = rf"""
+  SELECT doc_id, [{TERM_OF_TOKEN_SQL.format(t='x')} FOR x IN
+                  regexp_extract_all(coalesce(text, ''), '[\p{{L}}\p{{M}}\p{{N}}]+')] AS t
+  FROM article_store
+"""
+NGRAM_HASHES_SQL = f"""
+  SELECT doc_id, CAST(i - 1 AS INTEGER) AS pos, array_to_string(t[i:i + 4], ' ') AS ngram,
+         md5(array_to_string(t[i:i + 4], ' ')) AS hash
+  FROM (SELECT doc_id, t, unnest(range(1, len(t) - 3)) AS i FROM ({TERM_ARRAYS_SQL}) WHERE len(t) >= 5)
+"""
+SKIP_SHORT_DOCUMENTS_SQL = f"""
+  SELECT CAST(n AS INTEGER) AS n, doc_id, CAST(len(t) AS INTEGER) AS terms, len(t) >= n AS has_record
+  FROM ({TERM_ARRAYS_SQL}), (SELECT unnest([5, 7, 10]) AS n)
+"""
+MULTI_SIZE_NGRAMS_SQL = f"""
+  SELECT CAST(n AS INTEGER) AS n, doc_id, CAST(len(t) - n + 1 AS INTEGER) AS ngrams,
+         CAST(len(list_distinct([array_to_string(t[i:i + n - 1], ' ') FOR i IN range(1, len(t) - n + 2)]))
+              AS INTEGER) AS distinct_hashes
+  FROM ({TERM_ARRAYS_SQL}), (SELECT unnest([5, 7, 10]) AS n) WHERE len(t) >= n
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagelex.operators import ngrams as ng
 from pagelex.plans import corpus, jobs, tables
+from pagelex.plans.corpus import POSTINGS_SQL
 from pagelex.session import work_dir
 from pagelex.sources import store
 
@@ -65,3 +66,10 @@ def index_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = ["write_documents", "write_index", "write_ngrams", "index_job", "ngram_job",
            "index_merge_job", "index_export_job"]
+
+
+# SQL for DuckDB stating what the storing runs read back.
+
+INDEX_JOB_SQL = f"SELECT term, doc_id, positions FROM ({POSTINGS_SQL})"
+WRITE_INDEX_SQL = INDEX_JOB_SQL
+WRITE_DOCUMENTS_SQL = "SELECT doc_id, title, text FROM article_store"
