@@ -130,8 +130,9 @@ def write_ngrams(ngrams: DataFrame, path: str, sizes_only: bool = True) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if sizes_only else "static")
     try:
-        (ngrams.repartition("n", "doc_id")
-         .write.mode("overwrite").partitionBy("n").parquet(path))
+        # Records stay in the partitions they were built in (by doc_id);
+        # each task writes one file per size it holds, with no shuffle.
+        ngrams.write.mode("overwrite").partitionBy("n").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
