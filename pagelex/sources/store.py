@@ -138,4 +138,6 @@ def write_ngrams(ngrams: DataFrame, path: str, sizes_only: bool = True) -> None:
 
 
 def read_ngrams(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.NGRAMS).parquet(path)
+    """N-gram records (n, doc_id, hashes); ``n`` comes from the partition
+    folders, so a filter on it reads only that size's files."""
+    return spark.read.schema(schemas.NGRAMS).parquet(path).select("n", "doc_id", "hashes")
