@@ -6,6 +6,7 @@ Spark's reader and writer so another connector can be used instead.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,9 +115,16 @@ def write_sorted_postings(postings: DataFrame, path: str, mode: str = "overwrite
     """
     spark = postings.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (postings.repartitionByRange(n, "term", "doc_id")
-     .sortWithinPartitions("term", "doc_id")
-     .write.mode(mode).parquet(path))
+    # Range partitioning first samples its input to find the bounds; kept
+    # on the executors' disks, the postings are not built twice for that.
+    # A lost executor's blocks are rebuilt from the plan.
+    kept = postings.persist(StorageLevel.DISK_ONLY)
+    try:
+        (kept.repartitionByRange(n, "term", "doc_id")
+         .sortWithinPartitions("term", "doc_id")
+         .write.mode(mode).parquet(path))
+    finally:
+        kept.unpersist()
 
 
 def write_ngrams(ngrams: DataFrame, path: str, sizes_only: bool = True) -> None:
