@@ -59,6 +59,17 @@ def conflicting_ids(pages: DataFrame, xml_col: str = "xml") -> DataFrame:
     return per.where(F.col("versions") >= 2)
 
 
+def slim_pages(pages: DataFrame, xml_col: str = "xml", keep=("dump_file",)) -> DataFrame:
+    """What extraction needs of each parsed element: its reason, id, ns,
+    title, last revision text and a digest of its xml; the xml itself only
+    for corrupt elements (to quarantine them)."""
+    extra = [c for c in keep if c in pages.columns]
+    return pages.select(
+        *extra, "reason", "id", "ns", "title", "redirect",
+        last_revision_text().alias("raw_text"), element_digest(xml_col).alias("digest"),
+        F.when(F.col("reason").isNotNull(), F.col(xml_col)).alias(xml_col))
+
+
 def unique_articles(pages: DataFrame, xml_col: str = "xml") -> tuple[DataFrame, DataFrame]:
     """(articles, rejected) from parsed elements.
 
@@ -69,9 +80,9 @@ def unique_articles(pages: DataFrame, xml_col: str = "xml") -> tuple[DataFrame,
     shuffle of text; its output is partitioned by doc_id, which the view
     index then reuses.
     """
-    s = sound(pages).select(
-        F.col("id").alias("doc_id"), "ns", "title",
-        last_revision_text().alias("raw_text"), element_digest(xml_col).alias("digest"))
+    if "digest" not in pages.columns:
+        pages = slim_pages(pages, xml_col)
+    s = sound(pages).select(F.col("id").alias("doc_id"), "ns", "title", "raw_text", "digest")
     grouped = s.groupBy("doc_id").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         F.min("digest").alias("d_min"), F.max("digest").alias("d_max"),

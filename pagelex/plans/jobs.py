@@ -9,6 +9,7 @@ another job's in-memory plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +31,21 @@ def extract_job(spark: SparkSession, dump_path: str, out_path: str,
     the last revision's cleaned text and its view index. A rerun overwrites
     ``out_path``.
     """
-    pages = dump.read_dump(spark, dump_path)
-    if quarantine_path:
-        (pg.corrupt(pages).select("dump_file", "reason", F.col("xml").alias("text"))
-         .write.mode("overwrite").parquet(quarantine_path))
-    documents, rejected = pg.extract_documents(pages)
-    if rejected_path:
-        rejected.write.mode("overwrite").parquet(rejected_path)
-    # Grouping by page id made doc_id unique; no further check is needed.
-    documents.write.mode("overwrite").parquet(out_path)
+    # The dump is parsed once: what the three outputs need of each element
+    # is kept on the executors' disks while they are written (rebuilt from
+    # the plan if an executor is lost).
+    pages = pg.slim_pages(dump.read_dump(spark, dump_path)).persist(StorageLevel.DISK_ONLY)
+    try:
+        if quarantine_path:
+            (pg.corrupt(pages).select("dump_file", "reason", F.col("xml").alias("text"))
+             .write.mode("overwrite").parquet(quarantine_path))
+        documents, rejected = pg.extract_documents(pages)
+        if rejected_path:
+            rejected.write.mode("overwrite").parquet(rejected_path)
+        # Grouping by page id made doc_id unique; no further check is needed.
+        documents.write.mode("overwrite").parquet(out_path)
+    finally:
+        pages.unpersist()
     return spark.read.schema(schemas.DOCUMENTS).parquet(out_path)
 
 
