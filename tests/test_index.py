@@ -100,3 +100,12 @@ def test_json_round_trip(spark, odd):
     assert back.count() == snap.count()
     pdf = snap.toPandas()
     assert isinstance(pdf, pd.DataFrame)
+
+
+def test_term_lookup_is_pushed_to_the_scan(spark, tiny, scratch):
+    out = f"{scratch}/index"
+    written = jobs.index_job(spark, f"{tiny}/article_store.parquet", out)
+    plan = ix.lookup_term(written, "Der")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(term), EqualTo(term,der)]" in plan
+    files = ix.lookup_term(written, "Der").select("_metadata.file_path").distinct().count()
+    assert files <= 2
