@@ -113,12 +113,18 @@ def extract_documents(pages: DataFrame, xml_col: str = "xml") -> tuple[DataFrame
     return documents_from_articles(articles), rejected
 
 
-def validation_report(pages: DataFrame, file_col: str = "dump_file", xml_col: str = "xml") -> DataFrame:
+def validation_report(pages: DataFrame, file_col: str = "dump_file", xml_col: str = "xml",
+                      order_col: str | None = None) -> DataFrame:
     """Per dump file: elements, corrupt, ns0, other_ns, redirects,
     empty_text, multi_revision, exact_repeats and conflicting_ids.
 
-    ``exact_repeats`` counts elements whose xml equals an earlier element of
-    the same file (elements minus distinct xml), so no order is needed.
+    ``exact_repeats`` counts elements whose xml equals an earlier element.
+    With ``order_col`` (an ordinal unique across files) "earlier" spans all
+    files: per (file, digest) the count and smallest ordinal, per digest the
+    smallest overall; a file's repeats are its elements minus the digests
+    first seen in it. Without it, repeats are counted within each file.
+    Only aggregations are used, so a much-copied element costs one row per
+    task before the shuffle.
     """
     digest = element_digest(xml_col)
     is_sound = F.col("reason").isNull()
@@ -139,6 +145,16 @@ def validation_report(pages: DataFrame, file_col: str = "dump_file", xml_col: st
                  .where(F.col("v") >= 2)
                  .groupBy(file_col).agg(F.count(F.lit(1)).alias("conflicting_ids")))
     out = per_file.join(conflicts, file_col, "left").fillna(0, ["conflicting_ids"])
+    if order_col is not None:
+        per_digest = pages.groupBy(file_col, digest.alias("digest")).agg(
+            F.count(F.lit(1)).alias("c"), F.min(order_col).alias("first_here"))
+        first_any = per_digest.groupBy("digest").agg(F.min("first_here").alias("first_any"))
+        repeats = (per_digest.join(first_any, "digest")
+                   .groupBy(file_col).agg(
+                       (F.sum("c") - F.count_if(F.col("first_here") == F.col("first_any")))
+                       .alias("global_repeats")))
+        out = (out.join(repeats, file_col, "left")
+               .withColumn("exact_repeats", F.col("global_repeats")).drop("global_repeats"))
     return out.select(file_col, *[F.col(c).cast("bigint").alias(c) for c in (
         "elements", "corrupt", "ns0", "other_ns", "redirects", "empty_text",
         "multi_revision", "exact_repeats", "conflicting_ids")])

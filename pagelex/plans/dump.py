@@ -43,7 +43,7 @@ def conflicting_page_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file counts of corrupt, off-namespace, redirect, empty,
     repeated and conflicting elements."""
-    return pg.validation_report(parsed_elements(spark, tables_dir))
+    return pg.validation_report(parsed_elements(spark, tables_dir), order_col="seq")
 
 
 def filter_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:

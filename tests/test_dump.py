@@ -121,3 +121,78 @@ def test_conflicting_copy_is_rejected(spark, scratch):
     assert report["elements"] == 16 and report["corrupt"] == 4
     assert report["exact_repeats"] == 7 and report["conflicting_ids"] == 1
     assert F is not None
+
+
+def brute_report(pdf):
+    import re
+    import xml.etree.ElementTree as ET
+    out = {}
+    seen = set()
+    ids = {}
+    for seq, f, x in sorted(zip(pdf.seq, pdf.dump_file, pdf.xml)):
+        r = out.setdefault(f, dict(elements=0, corrupt=0, ns0=0, other_ns=0, redirects=0, empty_text=0,
+                                   multi_revision=0, exact_repeats=0, conflicting_ids=0))
+        r["elements"] += 1
+        r["exact_repeats"] += x in seen
+        seen.add(x)
+        try:
+            e = ET.fromstring(x)
+        except ET.ParseError:
+            r["corrupt"] += 1
+            continue
+        pid = e.findtext("id")
+        if pid is None or not re.fullmatch(r"[0-9]+", pid):
+            r["corrupt"] += 1
+            continue
+        ids.setdefault((f, int(pid)), set()).add(x)
+        revs = e.findall("revision")
+        r["multi_revision"] += len(revs) > 1
+        if e.findtext("ns") == "0":
+            r["ns0"] += 1
+            r["redirects"] += e.find("redirect") is not None
+            last = revs[-1].findtext("text") if revs else None
+            r["empty_text"] += not last
+        else:
+            r["other_ns"] += 1
+    for (f, _), xs in ids.items():
+        out[f]["conflicting_ids"] += len(xs) > 1
+    return out
+
+
+def test_validation_report_brute_force(spark, odd, data_dir):
+    from pagelex.plans import dump as dump_plans
+    for folder in (odd, f"{data_dir}/sf0.01"):
+        pdf = spark.read.parquet(f"{folder}/dump_pages.parquet").toPandas()
+        want = brute_report(pdf)
+        got = {r["dump_file"]: {k: r[k] for k in want[r["dump_file"]]}
+               for r in dump_plans.dump_validation_report(spark, folder).collect()}
+        assert got == want
+
+
+def test_quarantine_and_conflicts_brute_force(spark, odd, data_dir):
+    import re
+    import xml.etree.ElementTree as ET
+    from pagelex.operators import pages as pages_ops
+    for folder in (odd, f"{data_dir}/sf0.1"):
+        pdf = spark.read.parquet(f"{folder}/dump_pages.parquet").toPandas()
+        reasons, versions = {}, {}
+        for seq, x in zip(pdf.seq, pdf.xml):
+            try:
+                e = ET.fromstring(x)
+            except ET.ParseError:
+                reasons[seq] = "malformed"
+                continue
+            pid = e.findtext("id")
+            if pid is None or not re.fullmatch(r"[0-9]+", pid):
+                reasons[seq] = "bad_id"
+                continue
+            revs = [int(r.findtext("id")) for r in e.findall("revision")]
+            versions.setdefault(int(pid), []).append((x, max(revs)))
+        parsed = dump.parse_pages(spark.read.parquet(f"{folder}/dump_pages.parquet"))
+        got = {r["seq"]: r["reason"] for r in pages_ops.corrupt(parsed).collect()}
+        assert got == reasons
+        want = {i: (len(v), len({x for x, _ in v}), max(m for _, m in v))
+                for i, v in versions.items() if len({x for x, _ in v}) > 1}
+        conflicts = {r["id"]: (r["copies"], r["versions"], r["newest_revision"])
+                     for r in pages_ops.conflicting_ids(parsed).collect()}
+        assert conflicts == want
