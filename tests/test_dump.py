@@ -196,3 +196,51 @@ def test_quarantine_and_conflicts_brute_force(spark, odd, data_dir):
         conflicts = {r["id"]: (r["copies"], r["versions"], r["newest_revision"])
                      for r in pages_ops.conflicting_ids(parsed).collect()}
         assert conflicts == want
+
+
+def test_redirects_brute_force(spark, odd, data_dir):
+    import re
+    import xml.etree.ElementTree as ET
+    from pagelex.plans import dump as dump_plans
+
+    def norm(t):
+        t = t.replace("_", " ")
+        return t[:1].upper() + t[1:]
+
+    for folder in (odd, f"{data_dir}/sf0.1"):
+        pdf = spark.read.parquet(f"{folder}/dump_pages.parquet").toPandas()
+        by_id = {}
+        for x in pdf.xml:
+            try:
+                e = ET.fromstring(x)
+            except ET.ParseError:
+                continue
+            pid = e.findtext("id")
+            if pid is None or not re.fullmatch(r"[0-9]+", pid):
+                continue
+            by_id.setdefault(int(pid), set()).add((x, e.findtext("ns"), e.findtext("title"),
+                                                  e.find("redirect").get("title") if e.find("redirect") is not None else None))
+        articles = {i: next(iter(v)) for i, v in by_id.items()
+                    if len({x for x, *_ in v}) == 1 and next(iter(v))[1] == "0"}
+        title_to_id = {}
+        for i, (_, _, title, _) in sorted(articles.items()):
+            title_to_id.setdefault(norm(title), i)
+        want = {i: (t, norm(r), title_to_id.get(norm(r))) for i, (_, _, t, r) in articles.items() if r is not None}
+        got = {r["doc_id"]: (r["title"], r["target"], r["target_id"])
+               for r in dump_plans.redirect_targets(spark, folder).collect()}
+        assert got == want
+        step = {i: v[2] for i, v in want.items()}
+        resolved = {}
+        for start in step:
+            seen, cur, hops = {start}, step[start], 1
+            while True:
+                if cur is None or cur in seen:
+                    resolved[start] = (None, None)
+                    break
+                if cur not in step:
+                    resolved[start] = (cur, hops)
+                    break
+                seen.add(cur)
+                cur, hops = step[cur], hops + 1
+        got = {r["doc_id"]: (r["final_id"], r["hops"]) for r in dump_plans.redirect_resolution(spark, folder).collect()}
+        assert got == resolved
