@@ -76,8 +76,11 @@ def documents_append_job(spark: SparkSession, store_path: str, dump_path: str,
     stamped.select(*[c if c in stamped.columns else F.lit(None).alias(c) for c in columns]) \
            .write.mode("append").parquet(store_path)
     after = spark.read.parquet(store_path)
-    written = sorted(set(after.inputFiles()) - files_before)
-    source = F.when(F.col("_metadata.file_path").isin(written), "appended").otherwise("existing")
+    # Part-file names carry the writing job's id, so they tell this run's
+    # files apart; names are compared because path spellings of one file
+    # differ between the file listing and the scan metadata.
+    written = sorted({f.rsplit("/", 1)[-1] for f in set(after.inputFiles()) - files_before})
+    source = F.when(F.col("_metadata.file_name").isin(written), "appended").otherwise("existing")
     return after.select("doc_id", "title", source.alias("source"))
 
 
