@@ -126,3 +126,30 @@ def test_ngram_counts_law(spark, tiny, n):
 def test_ngram_size_guard(spark):
     with pytest.raises(ValueError):
         ng.with_sizes(ng.term_arrays(corpus(spark)), (0,))
+
+
+def test_length_quantiles_rank_within_one_percent(spark, data_dir):
+    import regex
+    arts = spark.read.parquet(f"{data_dir}/sf0.1/article_store.parquet").select("doc_id", "text")
+    counts = sorted(len(regex.findall(r"[\p{L}\p{M}\p{N}]+", t)) if t else 0
+                    for t in arts.toPandas().text)
+    n = len(counts)
+    got = {r["q"]: r["tokens"] for r in tk.token_count_quantiles(arts).collect()}
+    assert set(got) == {0.5, 0.9, 0.99}
+    for q, v in got.items():
+        lo = sum(c < v for c in counts)
+        hi = sum(c <= v for c in counts)
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_markup_residue_brute_force(spark, odd):
+    arts = spark.read.parquet(f"{odd}/article_store.parquet").select("doc_id", "text")
+    got = {r["doc_id"]: (list(r["kinds"]), r["count"]) for r in tk.markup_residue(arts).collect()}
+    want = {}
+    for d, t in zip(*[arts.toPandas()[c] for c in ("doc_id", "text")]):
+        if not t:
+            continue
+        kinds = sorted(m for m in tk.MARKUP_MARKERS if m in t)
+        if kinds:
+            want[d] = (kinds, sum(t.count(m) for m in tk.MARKUP_MARKERS))
+    assert got == want
