@@ -109,3 +109,40 @@ def test_term_lookup_is_pushed_to_the_scan(spark, tiny, scratch):
     assert "PushedFilters: [IsNotNull(term), EqualTo(term,der)]" in plan
     files = ix.lookup_term(written, "Der").select("_metadata.file_path").distinct().count()
     assert files <= 2
+
+
+def python_index(texts):
+    import regex
+    out = {}
+    for d, t in texts:
+        for i, tok in enumerate(regex.findall(r"[\p{L}\p{M}\p{N}]+", t or "")):
+            out.setdefault((tok.lower(), d), []).append(i)
+    return out
+
+
+def test_document_postings_brute_force(spark, odd):
+    from pagelex.plans import corpus
+    arts = spark.read.parquet(f"{odd}/article_store.parquet").select("doc_id", "text").toPandas()
+    idx = python_index(zip(arts.doc_id, arts.text))
+    want = {}
+    for (t, d), p in idx.items():
+        want.setdefault(d, []).append((t, p))
+    want = {d: sorted(v) for d, v in want.items()}
+    got = {r["doc_id"]: [(e["term"], list(e["positions"])) for e in r["entries"]]
+           for r in corpus.document_postings(spark, odd).collect()}
+    assert got == want
+
+
+def test_reconcile_brute_force(spark, odd):
+    from pagelex.plans import feed as feed_plans
+    arts = spark.read.parquet(f"{odd}/article_store.parquet").select("doc_id", "text").toPandas()
+    rebuilt = {(t, d, tuple(p)) for (t, d), p in python_index(zip(arts.doc_id, arts.text)).items()}
+    snap = spark.read.schema(schemas.INDEX).parquet(f"{odd}/index_snapshot.parquet").collect()
+    stored = {(r["term"], p["doc_id"], tuple(p["positions"])) for r in snap for p in r["doc_list"]}
+    want = {}
+    for key in stored | rebuilt:
+        c = want.setdefault(key[0], [0, 0, 0])
+        c[0 if key in stored and key in rebuilt else (1 if key in stored else 2)] += 1
+    got = {r["term"]: [r["both"], r["only_snapshot"], r["only_rebuild"]]
+           for r in feed_plans.index_reconcile(spark, odd).collect()}
+    assert got == want
