@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from pagelex.functions import text as tx
 from pagelex.operators import tokens as tk
 
-POSTING_STRUCT = "struct<doc_id:bigint,positions:array<int>>"
-
-
 def document_postings(keys: DataFrame) -> DataFrame:
     """(term, doc_id, positions) from (doc_id, pos, term) rows.
 
@@ -46,16 +43,20 @@ def postings_per_document(postings: DataFrame) -> DataFrame:
     return postings.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def nest_postings(postings: DataFrame) -> DataFrame:
+def nest_postings(postings: DataFrame, distinct: bool = True) -> DataFrame:
     """(term, doc_list): one nested entry per term.
 
     ``doc_list`` holds the distinct (doc_id, positions) pairs, sorted by
     doc_id and then by positions element by element. Exact repeats are
     removed first, on the full (term, doc_id, positions) key, so a frequent
-    term's rows spread over all tasks before they are nested.
+    term's rows spread over all tasks before they are nested. Postings
+    built from documents are unique by construction; ``distinct=False``
+    skips that shuffle for them.
     """
-    distinct = postings.select("term", "doc_id", "positions").dropDuplicates()
-    return distinct.groupBy("term").agg(
+    rows = postings.select("term", "doc_id", "positions")
+    if distinct:
+        rows = rows.dropDuplicates()
+    return rows.groupBy("term").agg(
         F.sort_array(F.collect_list(F.struct("doc_id", "positions"))).alias("doc_list"))
 
 

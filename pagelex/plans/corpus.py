@@ -65,7 +65,7 @@ def document_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested entry per term across all stored articles."""
-    return ix.nest_postings(article_postings(spark, tables_dir))
+    return ix.nest_postings(article_postings(spark, tables_dir), distinct=False)
 
 
 def lookup_term(spark: SparkSession, tables_dir: str) -> DataFrame:

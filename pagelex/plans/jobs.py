@@ -147,7 +147,7 @@ def index_export_job(spark: SparkSession, articles_path: str, out_path: str) ->
     ``{"_id":TERM,"doc_list":[[DOC_ID,[POS,...]],...]}``, postings by doc_id.
     Returns (term, json) read back from the written lines."""
     docs = store.project_document_text(store.scan_documents(spark, articles_path))
-    nested = ix.nest_postings(ix.build_postings(docs))
+    nested = ix.nest_postings(ix.build_postings(docs), distinct=False)
     ix.index_json(nested).select("json").write.mode("overwrite").text(out_path)
     lines = spark.read.text(out_path)
     return lines.select(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex import schemas
 from pagelex.sources import store
 
 
@@ -42,6 +41,3 @@ def dump_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("seq BIGINT, dump_file STRING, xml STRING").parquet(
         table_path(tables_dir, "dump_pages"))
 
-
-__all__ = ["table_path", "articles", "upserts", "index_snapshot", "lookup_requests",
-           "suspect_texts", "dump_elements", "schemas"]

@@ -77,11 +77,6 @@ def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
