@@ -88,11 +88,13 @@ def unique_articles(pages: DataFrame, xml_col: str = "xml") -> tuple[DataFrame,
         F.min("digest").alias("d_min"), F.max("digest").alias("d_max"),
         F.max(F.col("ns") == MAIN_NAMESPACE).alias("has_main"),
         F.min(F.col("ns") == MAIN_NAMESPACE).alias("all_main"),
-        F.any_value("title").alias("title"),
-        F.any_value("raw_text").alias("raw_text"))
+        # Title and text travel as one struct: both the documents and their
+        # view index then read the same aggregate, so its shuffle of the
+        # text is planned once and reused.
+        F.any_value(F.struct("title", "raw_text")).alias("article"))
     conflict = F.col("d_min") != F.col("d_max")
     articles = (grouped.where(~conflict & F.col("all_main"))
-                .select("doc_id", "title", "raw_text"))
+                .select("doc_id", "article.title", "article.raw_text"))
     rejected = (grouped.where(conflict & F.col("has_main"))
                 .select("doc_id", "copies", F.lit("conflict").alias("reason")))
     return articles, rejected
