@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import packing, shards
+from pagelex.llm import packing, shards, simhash
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -27,3 +27,8 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "token-store")
     shards.write_store(_table(spark, tables_dir, "documents"), path, shards.default_tokenizer())
     return shards.stored_documents(spark, path)
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word SimHash fingerprints differ by 4 bits or fewer."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
