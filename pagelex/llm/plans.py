@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import packing, shards, simhash
+from pagelex.llm import packing, quality, shards, simhash
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -32,3 +32,8 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 4-word SimHash fingerprints differ by 4 bits or fewer."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
