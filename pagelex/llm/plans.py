@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import packing, quality, shards, simhash
+from pagelex.llm import decontaminate, licences, packing, quality, shards, simhash
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -37,3 +37,13 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in each document."""
+    return licences.licences(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in a 10-word window of a test item."""
+    return decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), size=10)
