@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import decontaminate, licences, packing, quality, shards, simhash
+from pagelex.llm import decontaminate, licences, packing, passages, quality, shards, simhash, substrings
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -47,3 +47,13 @@ def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that stand in a 10-word window of a test item."""
     return decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), size=10)
+
+
+def new_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 13-word passages that an earlier document has."""
+    return passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), window=13)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 400-byte strings that occur anywhere else."""
+    return substrings.remove_repeated_strings(_table(spark, tables_dir, "documents"), length=400)

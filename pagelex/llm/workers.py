@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from pagelex.session import ship_package
@@ -19,7 +20,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator
     """Cut a batch into runs of rows whose ``column`` holds about ``limit``
     bytes, so the arrays made from one run stay small. A longer text makes
     a run of its own."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = total = 0
     for row, size in enumerate(sizes):
         if row > start and total + size > limit:
