@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import decontaminate, licences, packing, passages, quality, shards, simhash, substrings
+from pagelex.llm import decontaminate, licences, packing, passages, quality, shards, simhash, substrings, toxicity
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -57,3 +57,8 @@ def new_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 400-byte strings that occur anywhere else."""
     return substrings.remove_repeated_strings(_table(spark, tables_dir, "documents"), length=400)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from the labelled ones."""
+    return toxicity.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
