@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagelex.llm import decontaminate, licences, packing, passages, quality, shards, simhash, substrings, toxicity
+from pagelex.llm import decontaminate, html, licences, packing, passages, quality, shards, simhash, substrings, toxicity
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -62,3 +62,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic each document is, learnt from the labelled ones."""
     return toxicity.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html.extract(_table(spark, tables_dir, "pages"))
