@@ -26,17 +26,19 @@ TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # Alternating token and separator pieces; their lengths add up to the text's.
 PIECE_PATTERN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+"
 
-# Markup cleaning rules, applied in this order, each replacing every match.
-# Java regex syntax; ``$1`` refers to the first group. The template rule is
-# repeated ``template_depth`` times so nested templates go innermost first,
-# and the file/link pair runs twice so links inside image captions resolve.
+# Markup cleaning rules, each replacing every match. Java regex syntax; ``$1``
+# refers to the first group. Possessive repeats (``*+``) keep Java's engine from
+# recursing once per character on long texts.
 COMMENT_RULE = (r"(?s)<!--.*?-->", "")
-SELF_CLOSING_REF_RULE = (r"(?i)<ref(?: [^<>]*)?/>", "")
-REF_RULE = (r"(?is)<ref(?: [^<>]*)?>.*?</ref>", "")
-TEMPLATE_RULE = (r"\{\{[^{}]*\}\}", "")
-TABLE_RULE = (r"(?s)\{\|.*?\|\}", "")
+SELF_CLOSING_REF_RULE = (r"(?i)<ref(?:\s[^<>]*)?/>", "")
+REF_RULE = (r"(?is)<ref(?:\s[^<>]*)?>.*?</ref>", "")
+# Brackets nest, so these rules match only what holds no other bracket of their
+# kind, and are applied once for each level of nesting.
+TEMPLATE_RULE = (r"\{\{(?:[^{}]++|\{(?![{|])|\}(?!\}))*+\}\}", "")
+TABLE_RULE = (r"\{\|(?:[^{|]++|\{(?![{|])|\|(?!\}))*+\|\}", "")
 LINK_RULE = (r"\[\[(?:[^\[\]|]*\|)?([^\[\]]*)\]\]", "$1")
-EXTERNAL_LINK_RULE = (r"\[https?://[^ \]]+ ?([^\]]*)\]", "$1")
+EXTERNAL_LINK_RULE = (r"\[https?://[^ \[\]]+ ?([^\[\]]*)\](?!\])", "$1")
+OPENING_BRACKETS, BRACKETS = ("{{", "{|", "[["), r"\{\{|\{\||\[\[|\}\}|\|\}|\]\]"
 BOLD_ITALIC_RULE = (r"'{2,5}", "")
 HEADING_RULE = (r"(?m)^={2,6} *(.*?) *={2,6} *$", "$1")
 LIST_RULE = (r"(?m)^[*#:;]+ *", "")
@@ -58,30 +60,47 @@ def _dropped_link_rule(prefixes) -> tuple[str, str]:
     return (r"(?i)\[\[(?:" + "|".join(prefixes) + r"):[^\[\]]*\]\]", "")
 
 
-def clean_markup(raw: Column | str, template_depth: int = 5,
-                 dropped_link_prefixes=DROPPED_LINK_PREFIXES) -> Column:
+def _nesting(text: Column) -> Column:
+    """A bound on how deep the closed brackets of a text are nested: the most
+    that are open at once, and no more than there are closing ones."""
+    start = F.struct(*[F.lit(0).alias(name) for name in ("now", "most", "closing")])
+
+    def step(state: Column, bracket: Column) -> Column:
+        opens = bracket.isin(*OPENING_BRACKETS)
+        now = F.greatest(state["now"] + F.when(opens, 1).otherwise(-1), F.lit(0))
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"),
+                        (state["closing"] + F.when(opens, 0).otherwise(1)).alias("closing"))
+
+    found = F.aggregate(F.regexp_extract_all(text, F.lit(BRACKETS), 0), start, step)
+    return F.least(found["most"], found["closing"])
+
+
+def _replaced(text: Column, rules) -> Column:
+    for pattern, replacement in rules:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def clean_markup(raw: Column | str, dropped_link_prefixes=DROPPED_LINK_PREFIXES) -> Column:
     """Turn raw wikitext into the stored plain text.
 
-    Comments, references, templates (up to ``template_depth`` levels of
-    nesting), tables, file and category links and bold/italic quotes are
-    removed; link labels and headings stay as plain text; tags are dropped
-    and the common entities resolved; runs of spaces and blank lines
-    collapse. Unbalanced markup is left as it is. Null stays null.
+    Comments, references, templates, tables, file and category links (all
+    nested as deep as the text has them) and bold/italic quotes are removed;
+    link labels and headings stay as plain text; tags are dropped and the
+    common entities resolved; runs of spaces and blank lines collapse.
+    Unbalanced markup is left as it is. Null stays null.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    dropped = _dropped_link_rule(dropped_link_prefixes)
-    rules = [COMMENT_RULE, SELF_CLOSING_REF_RULE, REF_RULE]
-    rules += [TEMPLATE_RULE] * template_depth
-    rules += [TABLE_RULE, dropped, LINK_RULE, dropped, LINK_RULE,
-              EXTERNAL_LINK_RULE, BOLD_ITALIC_RULE, HEADING_RULE, LIST_RULE,
-              LINE_BREAK_RULE, TAG_RULE]
-    for pattern, replacement in rules:
-        c = F.regexp_replace(c, pattern, replacement)
+    c = _replaced(c, [COMMENT_RULE, SELF_CLOSING_REF_RULE, REF_RULE])
+    nested = [TEMPLATE_RULE, TABLE_RULE, EXTERNAL_LINK_RULE, _dropped_link_rule(dropped_link_prefixes), LINK_RULE]
+    # From the innermost brackets outwards, one level at a time.
+    levels = _nesting(c)
+    c = F.aggregate(F.when(levels > 0, F.sequence(F.lit(1), levels)).otherwise(F.array().cast("array<int>")), c,
+                    lambda text, _: _replaced(text, nested))
+    c = _replaced(c, [EXTERNAL_LINK_RULE, BOLD_ITALIC_RULE, HEADING_RULE, LIST_RULE, LINE_BREAK_RULE, TAG_RULE])
     for entity, char in ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))
-    for pattern, replacement in (SPACE_RULE, BLANK_LINE_RULE, TRIM_RULE):
-        c = F.regexp_replace(c, pattern, replacement)
-    return c
+    return _replaced(c, (SPACE_RULE, BLANK_LINE_RULE, TRIM_RULE))
 
 
 def _col(c: Column | str) -> Column:

@@ -100,12 +100,12 @@ def unique_articles(pages: DataFrame, xml_col: str = "xml") -> tuple[DataFrame,
     return articles, rejected
 
 
-def documents_from_articles(articles: DataFrame, template_depth: int = 5) -> DataFrame:
+def documents_from_articles(articles: DataFrame) -> DataFrame:
     """(doc_id, title, text, view_index): cleaned text with its view index.
 
     ``articles`` should be partitioned by doc_id (``unique_articles`` is).
     """
-    cleaned = articles.select("doc_id", "title", tx.clean_markup("raw_text", template_depth).alias("text"))
+    cleaned = articles.select("doc_id", "title", tx.clean_markup("raw_text").alias("text"))
     return tk.with_view_index(cleaned).select("doc_id", "title", "text", "view_index")
 
 
@@ -185,40 +185,26 @@ def redirect_targets(pages: DataFrame, articles: DataFrame) -> DataFrame:
     return redirects.join(by_title, "target", "left").select("doc_id", "title", "target", "target_id")
 
 
-def resolve_redirects(targets: DataFrame, max_hops: int = 1000) -> DataFrame:
+def resolve_redirects(targets: DataFrame) -> DataFrame:
     """(doc_id, final_id, hops): follow each redirect chain to the first
     article that is not a redirect. A chain that reaches a missing target
-    or revisits an article gives nulls.
+    or runs into a cycle gives nulls.
 
-    Every round advances all open chains by one step with a join against
-    the redirect map and checkpoints the result; the driver only reads the
-    number of open chains. Rounds needed: the longest chain (plus a cycle).
+    Every round doubles the steps taken: each open chain jumps as far as the
+    redirect it has reached has itself come. As long as a chain can end, a
+    round ends some; what is open when a round ends none runs in a cycle.
+    The driver reads one count per round.
     """
-    step = targets.select(F.col("doc_id").alias("cur"), F.col("target_id").alias("next"),
-                          F.lit(True).alias("is_redirect")).checkpoint()
-    state = targets.select(
-        "doc_id", F.col("target_id").alias("cur"), F.lit(1).alias("hops"),
-        F.array("doc_id").alias("seen"))
-    finished = []
-    for _ in range(max_hops):
-        # A chain ends at a missing target, at a revisit, or at a non-redirect.
-        status = (F.when(F.col("cur").isNull(), "dead")
-                  .when(F.array_contains("seen", F.col("cur")), "cycle")
-                  .when(F.col("is_redirect"), "open")
-                  .otherwise("final"))
-        joined = (state.join(step, "cur", "left")
-                  .withColumn("is_redirect", F.coalesce("is_redirect", F.lit(False)))
-                  .withColumn("status", status)).checkpoint()
-        finished.append(joined.where(F.col("status") != "open").select("doc_id", "cur", "hops", "status"))
-        state = (joined.where(F.col("status") == "open")
-                 .select("doc_id", F.col("next").alias("cur"), (F.col("hops") + 1).alias("hops"),
-                         F.array_append("seen", F.col("cur")).alias("seen")))
-        if state.limit(1).count() == 0:
-            break
-    done = finished[0]
-    for f in finished[1:]:
-        done = done.unionByName(f)
-    return done.select(
-        "doc_id",
-        F.when(F.col("status") == "final", F.col("cur")).alias("final_id"),
-        F.when(F.col("status") == "final", F.col("hops")).cast("int").alias("hops"))
+    redirect = targets.select(F.col("doc_id").alias("at"), F.lit(True).alias("open"))
+    state = (targets.select("doc_id", F.col("target_id").alias("at"), F.lit(1).cast("bigint").alias("hops"))
+             .join(redirect, "at", "left").select("doc_id", "at", "hops", F.coalesce("open", F.lit(False)).alias("open")).checkpoint())
+    open_chains, before = state.where("open").count(), None
+    while open_chains and open_chains != before:
+        further = state.select(F.col("doc_id").alias("at"), F.col("at").alias("next"), F.col("hops").alias("more"), F.col("open").alias("still"))
+        jumped = (state.where("open").join(further, "at")
+                  .select("doc_id", F.col("next").alias("at"), (F.col("hops") + F.col("more")).alias("hops"), F.col("still").alias("open")))
+        state = state.where("not open").unionByName(jumped).checkpoint()
+        open_chains, before = state.where("open").count(), open_chains
+    final = ~F.col("open") & F.col("at").isNotNull()
+    return state.select("doc_id", F.when(final, F.col("at")).alias("final_id"),
+                        F.when(final, F.col("hops")).cast("int").alias("hops"))

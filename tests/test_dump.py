@@ -244,3 +244,11 @@ def test_redirects_brute_force(spark, odd, data_dir):
                 cur, hops = step[cur], hops + 1
         got = {r["doc_id"]: (r["final_id"], r["hops"]) for r in dump_plans.redirect_resolution(spark, folder).collect()}
         assert got == resolved
+
+
+def test_long_redirect_chains_and_cycles(spark):
+    """A chain of 50, a cycle, a path into it and a dead end, made up for the test."""
+    rows = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 102), (102, 100), (99, 100), (200, None), (201, 200), (300, 300)]
+    got = {r.doc_id: (r.final_id, r.hops) for r in pg.resolve_redirects(spark.createDataFrame(rows, "doc_id bigint, target_id bigint")).collect()}
+    assert got == {i: (50, 50 - i) for i in range(50)} | dict.fromkeys((100, 101, 102, 99, 200, 201, 300), (None, None))
+    assert pg.resolve_redirects(spark.createDataFrame([], "doc_id bigint, target_id bigint")).count() == 0

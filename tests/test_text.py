@@ -37,6 +37,23 @@ def test_clean_markup(spark):
     assert got == [e for _, e in CLEANING]
 
 
+def test_nested_markup_is_gone(spark):
+    """Markup made up for the test, nested deeper and mixed in more ways than usual."""
+    cases = {
+        "a " + "{{x|" * 9 + "deep" + "}}" * 9 + "b": "a b",
+        "a {{box|\n{| class=x\n| cell {{y}}\n|}\n}} b": "a b",
+        "a {{code|if (x) { y }}} b": "a } b",
+        "a {{code|one { brace}} b": "a b",
+        "a {|\n| {|\n| inner\n|}\n| tail\n|} b": "a b",
+        "a [[Datei:x.jpg|thumb|see [http://x.example here] and [[Haus|house]]]] b": "a b",
+        "a<ref\nname=x>note</ref> b<ref\n name=y /> c": "a b c",
+        "a {{open [[Haus]] b": "a {{open Haus b",
+        "long {{" + "word { " * 50_000 + "}} text": "long text",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "raw string")
+    assert [r[0] for r in df.select(tx.clean_markup("raw")).collect()] == list(cases.values())
+
+
 def test_unclosed_comments_stay_linear(spark):
     # Made-up hostile input: many unclosed openers of lazy patterns.
     hostile = "<!--" * 2000 + "<ref>" * 2000 + "{|" * 2000
