@@ -34,6 +34,8 @@ from pagelex.llm.exchange import Chunk, hashed
 
 #: Length of the short strings whose ranks choose anchors.
 ANCHOR = 32
+#: Starts that are looked at together: a power of two, and the longest string of interest.
+PART = 1 << 15
 #: What the corpus says about an anchor and its surroundings.
 UNIQUE, REPEATED, OPEN, WITNESS = range(4)
 
@@ -47,19 +49,27 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = a * np.uint64(0x9E3779B97F4A7C15)
     x += b
     x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
     return x
 
 
-def _doubled(ranks: np.ndarray, size: int, length: int) -> np.ndarray:
-    """From the ranks of all strings of ``size`` to those of ``length``."""
-    while size < length:
-        step = min(size, length - size)
-        ranks = _pairs(ranks[:max(0, len(ranks) - step)], ranks[step:])
-        size += step
+def _short_ranks(data: np.ndarray) -> np.ndarray:
+    """Ranks of the strings of length ``ANCHOR`` at every position."""
+    ranks, size = _BYTE_RANKS[data], 1
+    while size < ANCHOR:
+        ranks = _pairs(ranks[:max(0, len(ranks) - size)], ranks[size:])
+        size *= 2
     return ranks
 
 
+def _ranks(short: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the strings of ``length`` at some positions. A length between
+    two doublings is made of the smaller one twice, overlapping."""
+    if length == ANCHOR:
+        return short[at]
+    half = ANCHOR << ((length - 1) // ANCHOR).bit_length() - 1
+    return _pairs(_ranks(short, at, half), _ranks(short, at + length - half, half))
+
+
 @dataclass
 class Anchors:
     """Runs of long strings with one anchor: first and last start, the rank of
@@ -69,7 +79,12 @@ class Anchors:
     last: np.ndarray
     rank: np.ndarray
     around: np.ndarray
-    strings: np.ndarray
+    short: np.ndarray
+    length: int
+
+    def strings(self, at: np.ndarray) -> np.ndarray:
+        """Hash keys of the long strings at some starts."""
+        return hashed(_ranks(self.short, at, self.length))
 
     def starts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All starts in the chosen runs, and the run of each."""
@@ -79,31 +94,41 @@ class Anchors:
         return self.first[of] + np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes), of
 
 
+def _places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Short ranks, and for each start the place of the smallest one in the
+    long string there. Parts of the data are small enough for a CPU's cache."""
+    short, place = np.zeros(len(data), np.uint64), np.zeros(len(data), np.int64)
+    low = np.uint64(2 * PART - 1)
+    for start in range(0, max(0, len(data) - length + 1), PART):
+        own = _short_ranks(data[start:start + PART + length - 1])
+        short[start:start + len(own)] = own
+        # The place fills the low bits, so the first of equal ranks wins.
+        least = own & ~low
+        least |= np.arange(len(own), dtype=np.uint64)
+        size, span = 1, length - ANCHOR + 1
+        while size < span:
+            step = min(size, span - size)
+            least = np.minimum(least[:len(least) - step], least[step:])
+            size += step
+        place[start:start + len(least)] = (least & low).astype(np.int64) + start
+    return short, place
+
+
 def _anchors(chunk: Chunk, length: int) -> Anchors:
-    short = _doubled(_BYTE_RANKS[chunk.bytes], 1, ANCHOR)
-    strings = _doubled(short, ANCHOR, length)
-    # The smallest short rank from each start on; its place fills the low bits.
-    bits = np.uint64(len(chunk.data).bit_length())
-    least = short >> bits << bits
-    least |= np.arange(len(short), dtype=np.uint64)
-    size, span = 1, length - ANCHOR + 1
-    while size < span:
-        step = min(size, span - size)
-        least = np.minimum(least[:max(0, len(least) - step)], least[step:])
-        size += step
-    place = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    short, place = _places(chunk.bytes, length)
     inside = np.zeros(len(chunk.data) + 1, np.int64)
     whole = chunk.lengths >= length
     inside[chunk.starts[whole]] += 1
     inside[(chunk.starts + chunk.lengths - length + 1)[whole]] -= 1
-    starts = np.flatnonzero(np.cumsum(inside)[:len(strings)])
+    starts = np.flatnonzero(np.cumsum(inside))
     place = place[starts]
     cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(place) != 0)) + 1
     begin = np.r_[0, cut] if len(starts) else cut
     end = np.r_[cut, len(starts)] - 1 if len(starts) else cut
     first, last, place = starts[begin], starts[end], place[begin]
     shape = ((last - first) * length + place - first).astype(np.uint64)
-    return Anchors(first, last, short[place], hashed(_pairs(_pairs(strings[first], strings[last]), shape)), strings)
+    covered = _pairs(_ranks(short, first, length), _ranks(short, last, length))
+    return Anchors(first, last, short[place], hashed(_pairs(covered, shape)), short, length)
 
 
 def _ask_anchors(chunk: Chunk, length: int) -> exchange.Keys:
@@ -141,7 +166,7 @@ def _codes(chunk: Chunk, anchors: Anchors) -> np.ndarray:
 def _ask_strings(chunk: Chunk, length: int) -> exchange.Keys:
     anchors = _anchors(chunk, length)
     starts, _ = anchors.starts(_codes(chunk, anchors) >= OPEN)
-    keys = hashed(anchors.strings[starts])
+    keys = anchors.strings(starts)
     order, first, _ = exchange.groups(keys)
     return keys[order[first]], (np.diff(np.r_[first, len(keys)]) > 1).astype(np.uint64)
 
@@ -155,7 +180,7 @@ def _removed(chunk: Chunk, length: int) -> np.ndarray:
     np.add.at(cover, anchors.first[whole], 1)
     np.add.at(cover, anchors.last[whole] + length, -1)
     starts, of = anchors.starts(codes >= OPEN)
-    order, _, group = exchange.groups(hashed(anchors.strings[starts]))
+    order, _, group = exchange.groups(anchors.strings(starts))
     if len(starts):
         found = starts[order[chunk.answers[1][group].astype(bool)]]
         np.add.at(cover, found, 1)
@@ -164,8 +189,8 @@ def _removed(chunk: Chunk, length: int) -> np.ndarray:
 
 
 def _answered(docs: DataFrame, length: int) -> DataFrame:
-    if length <= ANCHOR:
-        raise ValueError(f"repeated strings must be longer than {ANCHOR} bytes")
+    if not ANCHOR < length <= PART:
+        raise ValueError(f"repeated strings must have {ANCHOR + 1} to {PART} bytes")
     chunks = exchange.write_chunks(docs)
     chunks = exchange.ask(chunks, lambda c: _ask_anchors(c, length), _judge)
     return exchange.ask(chunks, lambda c: _ask_strings(c, length), exchange.shared)
