@@ -133,22 +133,6 @@ def is_token_piece(piece: Column) -> Column:
     return piece.rlike("^" + TOKEN_PATTERN)
 
 
-def token_char_range(text: Column | str, pos: Column | str) -> Column:
-    """``struct(char_start, char_end)`` of the token at ``pos`` in ``text``.
-
-    Linear in the text length; meant for a handful of positions per text
-    (showing a hit), not for every token (use the view index for that).
-    """
-    p = pieces(text)
-    first_is_token = F.when(F.size(p) > 0, is_token_piece(F.try_element_at(p, F.lit(1)))).otherwise(F.lit(True))
-    # Index (0-based) of the token piece: tokens sit at every other piece.
-    idx = F.when(first_is_token, _col(pos) * 2).otherwise(_col(pos) * 2 + 1)
-    start = F.aggregate(F.slice(p, 1, idx), F.lit(0), lambda acc, x: acc + F.length(x))
-    tok = F.try_element_at(p, idx + 1)
-    return F.when(tok.isNotNull() & (_col(pos) >= 0),
-                  F.struct(start.alias("char_start"), (start + F.length(tok)).alias("char_end")))
-
-
 def ngram_strings(term_array: Column | str, n: Column | int) -> Column:
     """Every run of ``n`` consecutive terms joined by one space, by start.
 

@@ -6,23 +6,27 @@ covers the hour starting at ``FEED_EPOCH`` plus ``b - 1`` hours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import UTC, datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
-from pagelex.session import ship_package
 
 # Start of the hour of batch 1 (UTC).
-FEED_EPOCH = "2026-10-01 00:00:00"
+FEED_EPOCH = datetime(2026, 10, 1, tzinfo=UTC)
 ROW_FIELDS = ("term", "doc_id", "positions", "sent_at")
 
 
-def batch_start(batch_id: str = "batch_id", epoch: str = FEED_EPOCH):
-    """Timestamp at which batch ``batch_id`` begins."""
-    return F.timestamp_add("HOUR", F.col(batch_id) - 1, F.to_timestamp(F.lit(epoch)))
+def batch_start(batch_id: str = "batch_id", epoch: datetime = FEED_EPOCH):
+    """Timestamp at which batch ``batch_id`` begins. It is counted in seconds,
+    so the session's time zone has no part in it."""
+    return F.timestamp_seconds(F.lit(int(epoch.timestamp())) + (F.col(batch_id) - 1) * 3600)
+
+
+def batch_day(batch_id: str = "batch_id", epoch: datetime = FEED_EPOCH):
+    """UTC date of the hour of batch ``batch_id``; the epoch is a midnight."""
+    return F.date_add(F.lit(epoch.date()), F.floor((F.col(batch_id) - 1) / 24).cast("int"))
 
 
 def normalize_terms(upserts: DataFrame) -> DataFrame:
@@ -76,43 +80,19 @@ def distinct_terms_per_day(upserts: DataFrame, rsd: float = 0.01) -> DataFrame:
     terms per UTC day of the batch hour. Relative standard deviation
     ``rsd``; partial sketches merge across tasks, so no term is shuffled."""
     return (upserts.where(F.col("term").isNotNull())
-            .groupBy(F.to_date(batch_start()).alias("day"))
+            .groupBy(batch_day().alias("day"))
             .agg(F.approx_count_distinct(tx.term("term"), rsd).cast("double").alias("distinct_terms")))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's terms, at most ``capacity``
-    counters. Each count underestimates the true count by at most
-    rows / (capacity + 1)."""
-    counts: dict[str, int] = {}
-    for pdf in batches:
-        for term, c in pdf["term"].value_counts().items():
-            counts[term] = counts.get(term, 0) + int(c)
-        if len(counts) > capacity:
-            cut = sorted(counts.values(), reverse=True)[capacity]
-            counts = {t: c - cut for t, c in counts.items() if c > cut}
-    yield pd.DataFrame({"term": list(counts.keys()), "count": list(counts.values())},
-                       columns=["term", "count"]).astype({"count": "int64"})
-
-
-def heavy_terms(upserts: DataFrame, k: int = 100, report_share: float = 0.005,
-                capacity: int = 2000) -> DataFrame:
+def heavy_terms(upserts: DataFrame, k: int = 100, report_share: float = 0.006, tracked: int = 20_000) -> DataFrame:
     """(term, estimate): the heaviest lowercase terms by row count.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-    (memory independent of the data size); the summaries are summed per
-    term, which underestimates any count by at most N / (capacity + 1).
-    Candidates whose summed count reaches ``report_share`` of N (at most
-    1 / report_share terms, so a bounded broadcast) are then counted
-    exactly in a second pass, and the ``k`` heaviest are returned.
+    Every task sums its rows up in a sketch that tracks ``tracked`` terms, and
+    the sketches merge; no term is shuffled. An estimate is off by less than
+    four rows in ``tracked``. At most ``k`` terms are reported, each with an
+    estimated share of ``report_share`` or more.
     """
-    ship_package(upserts.sparkSession)
-    terms = upserts.where(F.col("term").isNotNull()).select(tx.term("term").alias("term"))
-    n_rows = terms.agg(F.count(F.lit(1))).scalar()
-    summary = terms.mapInPandas(lambda it: _misra_gries(it, capacity), "term string, count bigint")
-    candidates = (summary.groupBy("term").agg(F.sum("count").alias("lower_bound"))
-                  .where(F.col("lower_bound") >= F.lit(report_share) * n_rows)
-                  .select("term"))
-    exact = (terms.join(F.broadcast(candidates), "term", "left_semi")
-             .groupBy("term").agg(F.count(F.lit(1)).alias("estimate")))
-    return exact.orderBy(F.col("estimate").desc(), "term").limit(k)
+    found = upserts.where(F.col("term").isNotNull()).agg(
+        F.expr(f"approx_top_k(lower(term), {int(k)}, {int(tracked)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= report_share * F.col("n"))
+            .select(F.col("item").alias("term"), F.col("count").alias("estimate")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
+from pagelex.operators import index as ix
 from pagelex.operators import pages as pg
 from pagelex.plans import tables
 from pagelex.session import work_dir
@@ -72,3 +73,11 @@ def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redirect_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redirect chains followed to their final article."""
     return pg.resolve_redirects(redirect_targets(spark, tables_dir))
+
+
+def redirect_alias_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of redirect titles as postings of the articles they lead to."""
+    targets = redirect_targets(spark, tables_dir).checkpoint()
+    final = pg.resolve_redirects(targets).where("final_id is not null").select(F.col("doc_id").alias("alias_id"), F.col("final_id").alias("doc_id"))
+    words = ix.build_postings(targets.select("doc_id", F.col("title").alias("text"))).withColumnRenamed("doc_id", "alias_id")
+    return words.join(final, "alias_id").select("term", "alias_id", "doc_id", "positions")

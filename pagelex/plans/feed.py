@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagelex.operators import feed as fd
 from pagelex.operators import index as ix
-from pagelex.plans import corpus, tables
+from pagelex.plans import corpus, jobs, tables
+from pagelex.session import work_dir
 
 
 def normalize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def posting_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_index_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored index in its JSON document shape, order as stored."""
-    return ix.index_json(tables.index_snapshot(spark, tables_dir))
+    """The stored index written as JSON lines, order as stored, and read back."""
+    return jobs.export_json_lines(tables.index_snapshot(spark, tables_dir), work_dir(spark, "snapshot-json"))
 
 
 def index_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

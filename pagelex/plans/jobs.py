@@ -10,10 +10,11 @@ another job's in-memory plan.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelex import schemas
+from pagelex.operators import feed
 from pagelex.operators import index as ix
 from pagelex.operators import ngrams as ng
 from pagelex.operators import pages as pg
@@ -106,7 +107,7 @@ def ngram_job(spark: SparkSession, articles_path: str, out_path: str,
     """
     docs = store.project_document_text(store.scan_documents(spark, articles_path))
     records = ng.ngram_records(docs, sizes)
-    store.write_ngrams(records, out_path)
+    store.write_ngrams(records, out_path, sizes)
     return store.read_ngrams(spark, out_path).where(F.col("n").isin([int(n) for n in sizes]))
 
 
@@ -121,37 +122,93 @@ def ngram_size_rebuild_job(spark: SparkSession, articles_path: str, ngrams_path:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def index_merge_job(spark: SparkSession, snapshot_path: str, upserts_path: str,
+def merge_into_index(index: DataFrame, upserts: DataFrame, out_path: str, quarantine_path: str) -> None:
+    """Write the set union of flat postings and an upsert feed to ``out_path``,
+    and the feed's rows with a null field to ``quarantine_path``."""
+    feed, rejected = ix.normalize_upserts(upserts)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    store.write_sorted_postings(ix.merge_postings(index, feed), out_path)
+
+
+def index_merge_job(spark: SparkSession, index_path: str, upserts_path: str,
                     out_path: str, quarantine_path: str) -> DataFrame:
-    """Merge an upsert feed into a stored nested index snapshot.
+    """Merge an upsert feed into a stored index.
 
-    Snapshot postings are taken as stored; feed rows with a null field are
+    The index may be a nested snapshot or the flat output of an earlier merge;
+    its postings are taken as stored. Feed rows with a null field are
     quarantined; the rest are lowercased and merged with set semantics
     (repeats and replays add nothing; the same doc_id with other positions
     is another posting; nothing is removed). The merged flat index is
     written to ``out_path``, which must differ from the inputs: Parquet
     cannot be overwritten while it is read.
     """
-    if out_path.rstrip("/") in (snapshot_path.rstrip("/"), upserts_path.rstrip("/")):
+    if out_path.rstrip("/") in (index_path.rstrip("/"), upserts_path.rstrip("/")):
         raise ValueError("the merged index must be written to a new location")
-    snapshot = ix.flatten_index(store.read_index_snapshot(spark, snapshot_path))
-    feed, rejected = ix.normalize_upserts(store.read_upserts(spark, upserts_path))
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    merged = ix.merge_postings(snapshot, feed)
-    store.write_sorted_postings(merged, out_path)
+    merge_into_index(store.read_index(spark, index_path), store.read_upserts(spark, upserts_path), out_path, quarantine_path)
     return store.read_postings(spark, out_path)
 
 
+def index_continued_merge_job(spark: SparkSession, index_path: str, upserts_path: str, out_dir: str) -> DataFrame:
+    """Merge an upsert feed month by month, each month into the index that the
+    merge before it wrote, below ``out_dir``.
+
+    Months are the UTC calendar months of the batches' hours. Returns a log
+    with one row per month: (month, new_terms, new_postings, postings). A
+    rerun gives the same log; the driver holds one row per month.
+    """
+    base, log = out_dir.rstrip("/"), []
+    upserts = store.read_upserts(spark, upserts_path).withColumn("month", F.trunc(feed.batch_day(), "month"))
+    current = f"{base}/start"
+    store.write_sorted_postings(store.read_index(spark, index_path).dropDuplicates(), current)
+
+    def size(path: str):
+        return store.read_postings(spark, path).agg(F.count(F.lit(1)), F.count_distinct("term")).first()
+
+    before = size(current)
+    for (month,) in upserts.select("month").distinct().orderBy("month").collect():
+        merged = f"{base}/{month:%Y-%m}"
+        merge_into_index(store.read_postings(spark, current), upserts.where(F.col("month") == month).drop("month"),
+                         merged, f"{base}/quarantine/{month:%Y-%m}")
+        after = size(merged)
+        log.append((month, after[1] - before[1], after[0] - before[0], after[0]))
+        current, before = merged, after
+    return spark.createDataFrame(log, "month date, new_terms bigint, new_postings bigint, postings bigint")
+
+
+def index_compaction_job(spark: SparkSession, index_path: str, out_path: str, shrink: int = 4) -> DataFrame:
+    """Rewrite a flat index into a ``shrink``-th of its files, sorted by term.
+
+    No posting changes, and the input stays as it is. Returns (term, doc_id,
+    positions, file), where ``file`` numbers the new files in term order.
+    """
+    if out_path.rstrip("/") == index_path.rstrip("/"):
+        raise ValueError("the compacted index must be written to a new location")
+    index = store.read_postings(spark, index_path)
+    files = index.select(F.col("_metadata.file_path")).distinct().count()
+    store.write_sorted_postings(index, out_path, partitions=max(1, files // shrink))
+    # Spark names each file by the number of its range.
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    written = store.read_postings(spark, out_path).select("term", "doc_id", "positions", part.alias("part"))
+    # One row per new file: fewer than the input had.
+    ordinals = written.select("part").distinct().withColumn("file", (F.row_number().over(Window.orderBy("part")) - 1).cast("int"))
+    return written.join(F.broadcast(ordinals), "part").select("term", "doc_id", "positions", "file")
+
+
+def export_json_lines(index: DataFrame, out_path: str) -> DataFrame:
+    """Write a nested index as one JSON line per word and read it back as
+    (term, json)."""
+    ix.index_json(index).select("json").write.mode("overwrite").text(out_path)
+    return index.sparkSession.read.text(out_path).select(
+        F.get_json_object("value", "$._id").alias("term"), F.col("value").alias("json"))
+
+
 def index_export_job(spark: SparkSession, articles_path: str, out_path: str) -> DataFrame:
     """Index of the stored articles exported as JSON lines, one per word:
     ``{"_id":TERM,"doc_list":[[DOC_ID,[POS,...]],...]}``, postings by doc_id.
     Returns (term, json) read back from the written lines."""
     docs = store.project_document_text(store.scan_documents(spark, articles_path))
     nested = ix.nest_postings(ix.build_postings(docs), distinct=False)
-    ix.index_json(nested).select("json").write.mode("overwrite").text(out_path)
-    lines = spark.read.text(out_path)
-    return lines.select(
-        F.get_json_object("value", "$._id").alias("term"), F.col("value").alias("json"))
+    return export_json_lines(nested, out_path)
 
 
 def corpus_build_job(spark: SparkSession, dump_path: str, out_dir: str, n: int = 5) -> DataFrame:

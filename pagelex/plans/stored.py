@@ -35,7 +35,7 @@ def write_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N-gram records of sizes 5, 7 and 10 written by size and read back."""
     out = work_dir(spark, "ngrams")
     docs = store.project_document_text(tables.articles(spark, tables_dir))
-    store.write_ngrams(ng.ngram_records(docs, ng.DEFAULT_SIZES), out)
+    store.write_ngrams(ng.ngram_records(docs, ng.DEFAULT_SIZES), out, ng.DEFAULT_SIZES)
     return store.read_ngrams(spark, out)
 
 
@@ -58,6 +58,22 @@ def index_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{base}/index", f"{base}/quarantine")
 
 
+def index_continued_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each month of the upsert feed added to the index snapshot."""
+    return jobs.index_continued_merge_job(
+        spark, tables.table_path(tables_dir, "index_snapshot"),
+        tables.table_path(tables_dir, "posting_upserts"), work_dir(spark, "monthly-merge"))
+
+
+def index_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged index rewritten into fewer files, with each posting's file."""
+    base = work_dir(spark, "compaction")
+    jobs.index_merge_job(
+        spark, tables.table_path(tables_dir, "index_snapshot"),
+        tables.table_path(tables_dir, "posting_upserts"), f"{base}/merged", f"{base}/quarantine")
+    return jobs.index_compaction_job(spark, f"{base}/merged", f"{base}/compact")
+
+
 def index_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of the stored articles as JSON lines."""
     return jobs.index_export_job(spark, tables.table_path(tables_dir, "article_store"),
@@ -65,7 +81,7 @@ def index_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["write_documents", "write_index", "write_ngrams", "index_job", "ngram_job",
-           "index_merge_job", "index_export_job"]
+           "index_merge_job", "index_continued_merge_job", "index_compaction_job", "index_export_job"]
 
 
 # SQL for DuckDB stating what the storing runs read back.

@@ -55,7 +55,7 @@ def elements_from_chunks(chunks: DataFrame) -> DataFrame:
     """Cut records ending before ``</page>`` (columns dump_file, chunk) into
     page elements. Only the last element of a record was closed by the
     delimiter, and not when it holds the root's end tag (the file's tail,
-    where a cut-off element sits)."""
+    where a cut-off element sits); such an element ends before that tag."""
     # The split array gets its own projection: expressions next to a
     # generator are evaluated once per generated row.
     split = chunks.select("dump_file", F.split("chunk", PAGE_OPEN).alias("parts"))
@@ -64,7 +64,7 @@ def elements_from_chunks(chunks: DataFrame) -> DataFrame:
              .where(F.col("k") > 0))
     complete = (F.col("k") == F.col("n_parts") - 1) & (F.instr("piece", ROOT_CLOSE) == 0)
     xml = F.when(complete, F.concat(F.lit(PAGE_OPEN), "piece", F.lit(PAGE_CLOSE))) \
-           .otherwise(F.concat(F.lit(PAGE_OPEN), "piece"))
+           .otherwise(F.concat(F.lit(PAGE_OPEN), F.substring_index("piece", ROOT_CLOSE, 1)))
     return parts.select("dump_file", xml.alias("xml"), complete.alias("complete"))
 
 

@@ -44,6 +44,14 @@ def read_index_snapshot(spark: SparkSession, path: str, fmt: str = "parquet",
     return read_table(spark, path, schemas.INDEX, fmt, options)
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Flat postings of a stored index, be it nested (one row per word) or
+    flat (one row per posting, as ``write_sorted_postings`` leaves it)."""
+    if "doc_list" in spark.read.parquet(path).columns:
+        return read_index_snapshot(spark, path).select("term", F.inline("doc_list"))
+    return read_postings(spark, path)
+
+
 def read_postings(spark: SparkSession, path: str, fmt: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     return read_table(spark, path, schemas.POSTINGS, fmt, options)
@@ -127,22 +135,20 @@ def write_sorted_postings(postings: DataFrame, path: str, mode: str = "overwrite
         kept.unpersist()
 
 
-def write_ngrams(ngrams: DataFrame, path: str, sizes_only: bool = True) -> None:
+def write_ngrams(ngrams: DataFrame, path: str, sizes) -> None:
     """Write n-gram records partitioned by size ``n``.
 
-    With dynamic partition overwrite, only the partitions of the sizes
-    present in ``ngrams`` are replaced; other sizes stay as they are, file
-    for file. A reader that filters on ``n`` reads only that partition.
+    The partitions of ``sizes`` are replaced, also those that get no record
+    any more; other sizes stay as they are, file for file. A reader that
+    filters on ``n`` reads only that partition.
     """
-    spark = ngrams.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if sizes_only else "static")
-    try:
-        # Records stay in the partitions they were built in (by doc_id);
-        # each task writes one file per size it holds, with no shuffle.
-        ngrams.write.mode("overwrite").partitionBy("n").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    none = ngrams.sparkSession.createDataFrame([], schemas.NGRAMS).drop("n")
+    for n in sizes:
+        none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/n={int(n)}")
+    # Records stay in the partitions they were built in (by doc_id); each
+    # task writes one file per size it holds, with no shuffle.
+    (ngrams.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("n").parquet(path))
 
 
 def read_ngrams(spark: SparkSession, path: str) -> DataFrame:

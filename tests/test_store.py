@@ -47,3 +47,40 @@ def test_size_rebuild_touches_only_its_partition(spark, tiny, scratch):
     assert set(counts) == {5, 7, 10}
     one = store.read_ngrams(spark, out).where("n = 5").select("_metadata.file_path").distinct()
     assert all("/n=5/" in r[0] for r in one.collect())
+
+
+def test_rerun_drops_sizes_without_records(spark, scratch):
+    """An article that shrank to six words keeps no record of longer n-grams."""
+    articles, out = os.path.join(scratch, "articles"), os.path.join(scratch, "ngrams")
+    for words, sizes in ((12, {5, 7, 10}), (6, {5})):
+        text = " ".join(f"w{i}" for i in range(words))
+        spark.createDataFrame([(1, "a", text)], DDL).write.mode("overwrite").parquet(articles)
+        assert {r.n for r in jobs.ngram_job(spark, articles, out, (5, 7, 10)).collect()} == sizes
+
+
+def test_merges_continue_from_their_own_output(spark, odd, scratch):
+    snapshot, feed = f"{odd}/index_snapshot.parquet", f"{odd}/posting_upserts.parquet"
+    once = jobs.index_merge_job(spark, snapshot, feed, f"{scratch}/once", f"{scratch}/q")
+    log = jobs.index_continued_merge_job(spark, snapshot, feed, f"{scratch}/monthly").orderBy("month").collect()
+    assert [str(r.month) for r in log] == ["2026-10-01", "2026-11-01", "2026-12-01"]
+    last = store.read_postings(spark, f"{scratch}/monthly/2026-12")
+    assert last.exceptAll(once).isEmpty() and once.exceptAll(last).isEmpty()
+    start = store.read_postings(spark, f"{scratch}/monthly/start").count()
+    assert start + sum(r.new_postings for r in log) == log[-1].postings == once.count()
+    again = jobs.index_merge_job(spark, f"{scratch}/monthly/2026-12", feed, f"{scratch}/again", f"{scratch}/q")
+    assert again.count() == once.count()
+
+
+def test_compaction_changes_no_posting(spark, odd, scratch):
+    merged = jobs.index_merge_job(spark, f"{odd}/index_snapshot.parquet", f"{odd}/posting_upserts.parquet", f"{scratch}/m", f"{scratch}/q")
+    got = jobs.index_compaction_job(spark, f"{scratch}/m", f"{scratch}/c")
+    rows = got.drop("file")
+    assert rows.exceptAll(merged).isEmpty() and merged.exceptAll(rows).isEmpty()
+    ranges = got.groupBy("file").agg({"term": "min", "doc_id": "count"}).toDF("file", "a", "b").orderBy("file").collect()
+    files = len(glob.glob(f"{scratch}/m/part-*"))
+    assert [r.file for r in ranges] == list(range(len(ranges))) and len(ranges) < files
+    last = None
+    for r in got.groupBy("file").agg({"term": "min"}).toDF("file", "low").join(
+            got.groupBy("file").agg({"term": "max"}).toDF("file", "high"), "file").orderBy("file").collect():
+        assert last is None or last.encode() <= r.low.encode()
+        last = r.high
