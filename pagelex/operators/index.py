@@ -123,6 +123,32 @@ def term_statistics(postings: DataFrame) -> DataFrame:
         F.sum(F.size("positions")).cast("bigint").alias("cf"))
 
 
+def text_term_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(term, df, cf) as ``term_statistics`` gives them, straight from texts.
+
+    Each text yields all its terms once for ``cf`` and its distinct ones once
+    for ``df``. They are summed where the text is read, so no text and no
+    posting is shuffled, only partial sums.
+    """
+    # A column of its own, so that a text is tokenized once and not for each
+    # generated row.
+    words = docs.select(tx.terms(text_col).alias("terms"))
+    once = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("d"), F.lit(0).alias("c")))
+    each = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("d"), F.lit(1).alias("c")))
+    return (words.select(F.concat(once, each).alias("rows")).select(F.inline("rows"))
+            .groupBy("term").agg(F.sum("d").alias("df"), F.sum("c").alias("cf")))
+
+
+def having_terms(rows: DataFrame, words) -> DataFrame:
+    """Rows whose ``term`` is one of ``words`` (lowercased)."""
+    return rows.where(F.array_contains(F.array(*[F.lower(F.lit(w)) for w in words]), F.col("term")))
+
+
+def having_prefix(rows: DataFrame, prefix: str) -> DataFrame:
+    """Rows whose ``term`` starts with ``prefix`` (lowercased), by code points."""
+    return rows.where(F.col("term").startswith(F.lower(F.lit(prefix))))
+
+
 def lookup_term(postings: DataFrame, word: str) -> DataFrame:
     """Postings of one word (lowercased); pushed down to the Parquet scan
     of a stored index as an equality filter."""
@@ -131,8 +157,7 @@ def lookup_term(postings: DataFrame, word: str) -> DataFrame:
 
 def lookup_terms(postings: DataFrame, words) -> DataFrame:
     """(term, documents, occurrences) for each of ``words`` in the index."""
-    wanted = F.array_distinct(F.array(*[F.lower(F.lit(w)) for w in words]))
-    return (postings.where(F.array_contains(wanted, F.col("term")))
+    return (having_terms(postings, words)
             .groupBy("term").agg(F.count(F.lit(1)).alias("documents"),
                                  F.sum(F.size("positions")).cast("bigint").alias("occurrences")))
 
@@ -140,7 +165,7 @@ def lookup_terms(postings: DataFrame, words) -> DataFrame:
 def prefix_lookup(postings: DataFrame, prefix: str) -> DataFrame:
     """(term, documents, occurrences) for each term starting with ``prefix``
     (lowercased), compared by code points."""
-    return (postings.where(F.col("term").startswith(F.lower(F.lit(prefix))))
+    return (having_prefix(postings, prefix)
             .groupBy("term").agg(F.count(F.lit(1)).alias("documents"),
                                  F.sum(F.size("positions")).cast("bigint").alias("occurrences")))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagelex.functions import text as tx
 from pagelex.operators import index as ix
 from pagelex.operators import tokens as tk
 from pagelex.plans import tables
@@ -24,10 +25,13 @@ LOOKUP_WORDS = ("Der", "und", "ÜBER", "UND", "nichtvorhanden")
 LOOKUP_PREFIX = "Sch"
 
 
+def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.project_document_text(tables.articles(spark, tables_dir))
+
+
 def article_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat positional index of all stored articles."""
-    docs = store.project_document_text(tables.articles(spark, tables_dir))
-    return ix.build_postings(docs)
+    return ix.build_postings(_texts(spark, tables_dir))
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,20 +46,17 @@ def project_document_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def display_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible words of each stored text, case kept, numbered by position."""
-    docs = tk.by_document(store.project_document_text(tables.articles(spark, tables_dir)))
-    return tk.display_tokens(docs)
+    return tk.display_tokens(_texts(spark, tables_dir))
 
 
 def view_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored text's tokens with their character ranges."""
-    docs = tk.by_document(store.project_document_text(tables.articles(spark, tables_dir)))
-    return tk.view_index(docs)
+    return tk.view_index(tk.by_document(_texts(spark, tables_dir)))
 
 
 def index_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words to index, with stop words dropped after numbering."""
-    docs = tk.by_document(store.project_document_text(tables.articles(spark, tables_dir)))
-    return tk.index_keys(docs, EXAMPLE_STOP_WORDS)
+    return tk.index_keys(_texts(spark, tables_dir), EXAMPLE_STOP_WORDS)
 
 
 def document_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,22 +71,22 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings of one word."""
-    return ix.lookup_term(article_postings(spark, tables_dir), LOOKUP_WORD)
+    return ix.document_postings(ix.lookup_term(tk.index_keys(_texts(spark, tables_dir)), LOOKUP_WORD))
 
 
 def lookup_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries found for a set of words, with their sizes."""
-    return ix.lookup_terms(article_postings(spark, tables_dir), LOOKUP_WORDS)
+    return ix.lookup_terms(ix.document_postings(ix.having_terms(tk.index_keys(_texts(spark, tables_dir)), LOOKUP_WORDS)), LOOKUP_WORDS)
 
 
 def prefix_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose word starts with a prefix (type-ahead)."""
-    return ix.prefix_lookup(article_postings(spark, tables_dir), LOOKUP_PREFIX)
+    return ix.prefix_lookup(ix.document_postings(ix.having_prefix(tk.index_keys(_texts(spark, tables_dir)), LOOKUP_PREFIX)), LOOKUP_PREFIX)
 
 
 def term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document and collection frequency of every indexed word."""
-    return ix.term_statistics(article_postings(spark, tables_dir))
+    return ix.text_term_statistics(_texts(spark, tables_dir))
 
 
 def top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -94,7 +95,7 @@ def top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     ``orderBy(...).limit(k)`` plans as a top-k per task and a merge of
     those, so no task sorts the whole vocabulary.
     """
-    stats = ix.term_statistics(article_postings(spark, tables_dir))
+    stats = ix.text_term_statistics(_texts(spark, tables_dir))
     order = [F.col("df").desc(), F.col("cf").desc(), F.col("term").asc()]
     top = stats.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -103,9 +104,9 @@ def top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 def stopword_candidates(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
     """Words held by at least ``min_share`` of the articles with a token."""
-    postings = article_postings(spark, tables_dir)
-    n_docs = postings.select("doc_id").distinct().agg(F.count(F.lit(1))).scalar()
-    stats = ix.term_statistics(postings)
+    texts = _texts(spark, tables_dir)
+    n_docs = texts.where(F.col("text").rlike(tx.TOKEN_PATTERN)).count()
+    stats = ix.text_term_statistics(texts)
     return (stats.where(F.col("df") >= F.lit(min_share) * n_docs)
             .select("term", "df", (F.col("df") / n_docs).cast("double").alias("share")))
 

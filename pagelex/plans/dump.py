@@ -66,7 +66,8 @@ def clean_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each redirect article with the article its redirect names."""
     pages = parsed_elements(spark, tables_dir)
-    articles, _ = pg.unique_articles(pages)
+    # Titles are all that is needed, so no text goes through the shuffle.
+    articles, _ = pg.unique_articles(pg.slim_pages(pages).withColumn("raw_text", F.lit("")))
     return pg.redirect_targets(pages, articles)
 
 
