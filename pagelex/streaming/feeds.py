@@ -91,40 +91,20 @@ DEDUP_OUT = T.StructType([
 ])
 
 
-def _earlier_epochs(spark: SparkSession, out_dir: str, epoch_id: int, schema) -> DataFrame | None:
-    """Rows written by micro-batches before ``epoch_id`` (None if none).
-    Reading only earlier epochs keeps a rerun of a micro-batch idempotent."""
-    if not table_exists(spark, out_dir):
-        return None
-    return _read_epochs(spark, out_dir, schema).where(F.col("epoch") < epoch_id)
-
-
-def _null_safe_anti(new: DataFrame, seen: DataFrame | None, keys) -> DataFrame:
-    if seen is None:
-        return new
-    s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = [new[k].eqNullSafe(s[f"_s_{k}"]) for k in keys]
-    return new.join(s, cond, "left_anti")
-
-
 def upsert_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  files_per_trigger: int = 20, trigger: str = "available"):
     """Drop redelivered feed rows: each distinct (term, doc_id, positions,
-    sent_at) row, nulls equal and values raw, is written once with the
-    first batch it arrived in.
+    sent_at) row, nulls equal and values raw, with the first batch it came in.
 
-    Each micro-batch takes the smallest batch per row, then drops rows
-    already written by earlier micro-batches (a null-safe anti join against
-    the output so far, which is the dedup state). The feed arrives in batch
-    order, so the first micro-batch holding a row holds its first batch.
+    A micro-batch writes its own distinct rows and never reads what others
+    wrote; ``read_upsert_dedup`` keeps the smallest batch of each row. So it
+    makes no difference in which files or in which order the feed arrives.
     """
     feed = read_feed_stream(spark, source_dir, files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        firsts = batch.groupBy(*DEDUP_KEY).agg(F.min("batch_id").alias("first_batch"))
-        seen = _earlier_epochs(batch.sparkSession, out_dir, epoch_id, DEDUP_OUT_EPOCH)
-        fresh = _null_safe_anti(firsts, seen, DEDUP_KEY)
-        fresh.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}")
+        (batch.groupBy(*DEDUP_KEY).agg(F.min("batch_id").alias("first_batch"))
+         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}"))
 
     return _run(feed.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
@@ -133,7 +113,7 @@ DEDUP_OUT_EPOCH = T.StructType(DEDUP_OUT.fields + [T.StructField("epoch", T.Long
 
 
 def read_upsert_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_epochs(spark, out_dir, DEDUP_OUT_EPOCH).select(*DEDUP_KEY, "first_batch")
+    return _read_epochs(spark, out_dir, DEDUP_OUT_EPOCH).groupBy(*DEDUP_KEY).agg(F.min("first_batch").alias("first_batch"))
 
 
 # -------------------------------------------------------------------- new terms
@@ -146,32 +126,45 @@ NEW_TERM_OUT = T.StructType([
 
 def new_terms(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
               files_per_trigger: int = 20, trigger: str = "available"):
-    """Report each lowercase term the first time the feed brings it, with
-    that batch and the term's rows in it. The terms written so far are the
-    seen-term state; each micro-batch writes only terms not among them. The
-    feed arrives in batch order and a batch is never split over
-    micro-batches."""
+    """Report each lowercase term with the first batch that brings it and the
+    term's rows in that batch.
+
+    A micro-batch counts the rows of each of its terms in the first batch that
+    has it there; ``read_new_terms`` puts the micro-batches together. A batch
+    may be split over files and micro-batches, and files may come in any order.
+    """
     feed = read_feed_stream(spark, source_dir, files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         terms = batch.where(F.col("term").isNotNull()).select(tx.term("term").alias("term"), "batch_id")
         per = terms.groupBy("term", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        firsts = per.groupBy("term").agg(F.min_by(F.struct("batch_id", "rows"), "batch_id").alias("f"))
-        firsts = firsts.select("term", F.col("f.batch_id").alias("first_batch"),
-                               F.col("f.rows").alias("first_rows"))
-        seen = _earlier_epochs(batch.sparkSession, out_dir, epoch_id, NEW_TERM_OUT)
-        fresh = firsts if seen is None else firsts.join(seen.select("term"), "term", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}")
+        (_first_batches(per, "batch_id", "rows")
+         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}"))
 
     return _run(feed.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
 
+def _first_batches(counts: DataFrame, batch: str, rows: str) -> DataFrame:
+    """(term, first_batch, first_rows) from one row per term and batch."""
+    return (counts.groupBy("term").agg(F.min_by(F.struct(batch, rows), batch).alias("f"))
+            .select("term", F.col(f"f.{batch}").alias("first_batch"), F.col(f"f.{rows}").alias("first_rows")))
+
+
 def read_new_terms(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_epochs(spark, out_dir, NEW_TERM_OUT).select("term", "first_batch", "first_rows")
+    parts = _read_epochs(spark, out_dir, NEW_TERM_OUT)
+    return _first_batches(parts.groupBy("term", "first_batch").agg(F.sum("first_rows").alias("first_rows")), "first_batch", "first_rows")
 
 
 # ---------------------------------------------------------------- window counts
 
+def _earlier_epochs(spark: SparkSession, out_dir: str, epoch_id: int, schema) -> DataFrame | None:
+    """Rows written by micro-batches before ``epoch_id`` (None if none).
+    Reading only earlier epochs keeps a rerun of a micro-batch idempotent."""
+    if not table_exists(spark, out_dir):
+        return None
+    return _read_epochs(spark, out_dir, schema).where(F.col("epoch") < epoch_id)
+
+
 WINDOW_STATE = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("rows", T.LongType()),
     T.StructField("doc_ids", T.ArrayType(T.LongType())), T.StructField("closed", T.BooleanType()),

@@ -1,6 +1,7 @@
 """Upserts and merges of the inverted index (set semantics)."""
 
-import pandas as pd
+import json
+
 from pyspark.sql import functions as F
 
 from pagelex import schemas
@@ -92,14 +93,11 @@ def test_written_index_has_disjoint_sorted_files(spark, tiny, scratch):
 
 
 def test_json_round_trip(spark, odd):
-    snap = spark.read.schema(schemas.INDEX).parquet(f"{odd}/index_snapshot.parquet")
-    js = ix.index_json(snap)
-    parsed = js.select("term", F.from_json("json", "_id string, doc_list array<array<string>>").alias("j"))
-    assert parsed.where(F.col("term") != F.col("j._id")).count() == 0
-    back = js.select(F.from_json("json", "_id string, doc_list array<struct<doc_id:bigint>>").alias("j"))
-    assert back.count() == snap.count()
-    pdf = snap.toPandas()
-    assert isinstance(pdf, pd.DataFrame)
+    """Parsing a line gives back the entry: terms, order, empty lists and all."""
+    stored = spark.read.schema(schemas.INDEX).parquet(f"{odd}/index_snapshot.parquet")
+    want = {r.term: [[p.doc_id, p.positions] for p in r.doc_list] for r in stored.collect()}
+    got = [json.loads(r.json) for r in ix.index_json(stored).collect()]
+    assert len(got) == len(want) and {x["_id"]: x["doc_list"] for x in got} == want
 
 
 def test_term_lookup_is_pushed_to_the_scan(spark, tiny, scratch):
