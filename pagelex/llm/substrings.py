@@ -128,7 +128,8 @@ def _anchors(chunk: Chunk, length: int) -> Anchors:
     first, last, place = starts[begin], starts[end], place[begin]
     shape = ((last - first) * length + place - first).astype(np.uint64)
     covered = _pairs(_ranks(short, first, length), _ranks(short, last, length))
-    return Anchors(first, last, short[place], hashed(_pairs(covered, shape)), short, length)
+    # Smallest ranks are small numbers; hashed, they spread over all buckets.
+    return Anchors(first, last, hashed(short[place]), hashed(_pairs(covered, shape)), short, length)
 
 
 def _ask_anchors(chunk: Chunk, length: int) -> exchange.Keys:
