@@ -119,7 +119,9 @@ def test_conflicting_copy_is_rejected(spark, scratch):
     assert pg.conflicting_ids(pages).select("id", "versions").collect()[0]["versions"] == 2
     report = pg.validation_report(pages).first()
     assert report["elements"] == 16 and report["corrupt"] == 4
-    assert report["exact_repeats"] == 7 and report["conflicting_ids"] == 1
+    # The file holds everything twice, the element that was cut off included.
+    assert report["exact_repeats"] == 8 and report["conflicting_ids"] == 1
+    assert not any("mediawiki" in r.xml for r in pg.corrupt(pages).collect())
     assert F is not None
 
 
