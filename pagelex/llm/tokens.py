@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,10 +64,10 @@ class WordEncoder:
         stems, others = [], []
         for word in words:
             stem = word.rstrip(CLOSING_MARKS)
-            if stem.isalpha() and "\u0130" not in stem:  # its lower case has a mark beside the letter
-                tail = word[len(stem):]
-                stem = stem.lower() if stem.isascii() else stem
-            else:
+            tail = word[len(stem):]
+            # The tokenizer composes letters first, which splits some into a letter and a mark.
+            stem = stem.lower() if stem.isascii() else unicodedata.normalize("NFC", stem)
+            if not stem.isalpha() or "\u0130" in stem:  # its lower case has a mark beside the letter
                 stem, tail = "", word
             stems.append(stem)
             others.append(tail)

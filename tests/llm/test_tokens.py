@@ -18,7 +18,8 @@ def encoded(text):
 def docs(spark):
     """Made up for the tests: repeated and missing keys, null, empty and odd
     texts, one long text, and a column named like an output."""
-    texts = ["", None, " a  b ", "x<|endoftext|>y don't", "İstanbul ΑΣ été 1,2 (ok)...", "same", "same"]
+    texts = ["", None, " a  b ", "x<|endoftext|>y don't", "İstanbul ΑΣ été 1,2 (ok)...", "same", "same",
+             "स\u095cक, হ\u09df. \ufb2aלום I\u0307zmir e\u0301te\u0301"]
     rows = [(i * 3, t, "s", "clash") for i, t in enumerate(texts)] + [
         (3, "again", None, "clash"), (None, "no key", "s", None), (None, None, "s", None),
         (-5, "word, other! " * 4000, "s", "clash")]
