@@ -61,7 +61,7 @@ def plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
 
     left = dict(counts)
     large = sorted(n for n in left if 3 * n > capacity)
-    for length in reversed(large):
+    for length in large[::-1]:  # a copy, as lengths that are used up leave the list
         while left[length]:
             at = bisect_left(large, capacity - length + 1) - 1
             while at >= 0 and not left[large[at]]:
@@ -102,6 +102,7 @@ def plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
             left[length] -= filled * each
             leave(gap - each * length, first, filled)
             leave(gap, first + filled, number - filled)
+    assert all(given[length] == number for length, number in counts.items()), "the plan leaves out pieces"
     return np.array(sorted(rows), np.int64).reshape(-1, 5), made
 
 

@@ -86,6 +86,28 @@ def test_large_pieces_are_matched():
     assert made == 6
 
 
+@pytest.mark.parametrize("counts", [
+    {2500: 4, 1590: 1, 1580: 1, 1570: 1, 1400: 2},
+    {4096: 2, 3000: 50, 1096: 3, 1090: 40, 1400: 7, 1366: 1, 900: 5, 3: 1000},
+])
+def test_plan_places_every_piece_in_a_free_space(counts):
+    rows, made = packing.plan(counts, 4096)
+    sequences = {}
+    for length, number in counts.items():
+        own = [r for r in rows.tolist() if r[0] == length]
+        for (_, start, first, offset, each), end in zip(own, [r[1] for r in own[1:]] + [number]):
+            for i in range(end - start):
+                sequences.setdefault(first + i // each, []).append((offset + i % each * length, length))
+    assert sum(map(len, sequences.values())) == sum(counts.values())
+    assert sorted(sequences) == list(range(made))
+    for pieces in sequences.values():
+        end = 0
+        for offset, length in sorted(pieces):
+            assert offset == end
+            end += length
+        assert end <= 4096
+
+
 def test_queries_run(spark, tiny):
     stored, packed = plans.token_store(spark, tiny), plans.packed_sequences(spark, tiny)
     assert stored.agg({"n_tokens": "sum"}).first() == packed.agg({"length": "sum"}).first()
