@@ -26,6 +26,40 @@ def test_licences_of_texts(spark):
     assert licences.licences(docs.where("false")).count() == 0
 
 
+APACHE = """# Copyright 2015 ACME
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
+GNU = """ * This {0} is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {1}General Public License as published by
+ * the Free Software Foundation; either version {2} of the License, or
+ * (at your option) any later version."""
+
+
+def test_common_licences_and_their_notices(spark):
+    """Notices made up for the test, and usual headers of source files."""
+    cases = [
+        (APACHE, "Apache-2.0"), (APACHE.replace("#\n", ""), "Apache-2.0"), (BSD.replace("met:\n\n", "met:\n"), "BSD-2-Clause"),
+        (" ".join(BSD.replace(" * ", " ").split()), "BSD-2-Clause"), (BSD.replace("1.", "(1)").replace("2.", "b)"), "BSD-2-Clause"),
+        (GNU.format("program", "", "2"), "GPL-2.0-or-later"), (GNU.format("library", "Lesser ", "2.1"), "LGPL-2.1-or-later"),
+        (GNU.format("program", "Affero ", "3"), "AGPL-3.0-or-later"), ("Licensed under the GPLv2.", "GPL-2.0-only"),
+        ("Released under GPL v3+", "GPL-3.0-or-later"), ("It is distributed under the GNU GPL.", "GPL"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.", "MPL-2.0"),
+        ("This project is licensed under the ISC License - see LICENSE.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", "CC-BY-SA-3.0"),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Released under CC0 1.0", "CC0-1.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", "GPL-2.0-only"), ("# SPDX-License-Identifier: EPL-2.0", "EPL-2.0"),
+        ("The house stood under the mit tree.", None), ("He was released under a new name.", None),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = {}
+    for r in licences.licences(docs).collect():
+        got.setdefault(r.doc_id, set()).add(r.licence)
+    assert {t: got.get(i) for i, (t, _) in enumerate(cases)} == {t: {x} if x else None for t, x in cases}
+
+
 def test_query_finds_every_notice_line(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").collect()
     want = sorted(r.doc_id for r in docs if "Released under the MIT License." in r.text.split("\n"))
