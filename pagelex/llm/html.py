@@ -51,10 +51,14 @@ OTHERS = {
 
 #: Tags that don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Tags without an end tag, and tags whose contents are no text of the page.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style noscript template textarea select option button svg math iframe object title".split())
+HIDDEN = frozenset("head script style noscript template textarea select option button iframe object title".split())
+#: Tags that a head may hold; any other one ends it, as does text.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: A tag of each of these kinds ends an open one of its own kind; any ends an open paragraph.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th".split())
 
@@ -62,10 +66,24 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+|[0-9]+")
 RAW = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
+#: Drawings and notes on formulas: parts of a line whose contents are no text of the page.
+UNREAD = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*?(/?)>", re.I) for tag in ("svg", "annotation", "annotation-xml")}
+#: Where one without an end tag ends.
+BREAKS_OUT = re.compile(r"</?(?:p|div|h[1-6]|ul|ol|li|dl|table|pre|blockquote|body|span|img|article|main|section)[\s/>]|\Z", re.I)
 
 Block = tuple[tuple[str, ...], str]
 
 
+def _after(tag: str, page: str, at: int) -> int:
+    """Where the element ``tag``, whose contents start at ``at``, ends."""
+    depth = 1
+    for found in UNREAD[tag].finditer(page, at):
+        depth += -1 if found[1] else not found[2]
+        if not depth:
+            return found.end()
+    return BREAKS_OUT.search(page, at).start()
+
+
 def blocks(page: str | None) -> list[Block]:
     """(path, text) of each block with text. In the text, character references
     are decoded and white space is one space."""
@@ -74,6 +92,8 @@ def blocks(page: str | None) -> list[Block]:
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
+        if text and path[-1][0] == "head":
+            path.pop()
         if text and not any(tag in HIDDEN for tag, _ in path):
             out.append((tuple(name for _, names in path for name in names), text))
 
@@ -86,6 +106,10 @@ def blocks(page: str | None) -> list[Block]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if tag in UNREAD:
+            if not found[1] and not found[3].endswith("/"):
+                at = _after(tag, page, at)
+            continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -97,6 +121,8 @@ def blocks(page: str | None) -> list[Block]:
             if depth:
                 del path[depth:]
             continue
+        if path[-1][0] == "head" and tag not in IN_HEAD:
+            path.pop()
         if tag in EMPTY:
             continue
         if tag in RAW:

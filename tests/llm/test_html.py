@@ -11,12 +11,27 @@ def test_blocks_of_markup():
     page = """<!DOCTYPE html><head><title>no</title><style>p{}</style></head><body class=home><p>A &amp;
       <b>b</b>old<br>line <p>next<ul><li>one<li id="x">two</ul><script>if (a<b) "</p>"</script><!-- <p>x --> tail <a title="a>b">link</a></div>
       <textarea><p>no</textarea>2 < 3<svg><text>no</text></svg><img src=x>!"""
-    assert [t for _, t in html.blocks(page)] == ["A & bold line", "next", "one", "two", "tail link", "2 < 3", "!"]
+    assert [t for _, t in html.blocks(page)] == ["A & bold line", "next", "one", "two", "tail link", "2 < 3!"]
     assert html.blocks(page)[3][0] == ("<body>", "home", "<ul>", "<li>", "x")
     assert html.blocks(None) == html.blocks("") == html.blocks("<p> </p>") == []
     assert len(html.blocks("<div>" * 3000 + "deep")) == 1
 
 
+def test_head_without_end_tag():
+    """Markup made up for the test."""
+    for start in ("<body>", "", "<div>", "<b></b>"):
+        found = html.blocks(f"<html><head><title>no</title><meta name=a>{start}Text<p>more")
+        assert [t for _, t in found] == ["Text", "more"]
+        assert not any("<head>" in path for path, _ in found)
+
+
+def test_icons_and_formulas_stay_in_their_line():
+    """Markup made up for the test."""
+    page = """<p>See <svg><svg/><title>no</title><path d="M0"/></svg>here: <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>
+      <annotation encoding="TeX">no</annotation></semantics></math> holds.<p>An <svg><path>open icon<p>ends"""
+    assert [t for _, t in html.blocks(page)] == ["See here: x=2 holds.", "An", "ends"]
+
+
 def article(page):
     """The article of a test page, read with plain patterns."""
     inner = re.sub(r"<br>", " ", re.sub(r"</?b>", "", re.search(r"<article>(.*?)</article>", page, re.S)[1]))
