@@ -6,9 +6,9 @@ writes what a stage returns and reads it back for the next, so a lost executor
 never costs more than one stage. All stages but the last return the columns they
 got; ``n_chars``, where present, follows the text.
 
-Documents are told apart by doc_id. Should rows share one (or lack one, which
-counts as an id of its own), they stay or go together until near-duplicates are
-removed; from then on one row is left. Null texts count as empty ones.
+Rows are documents of their own, also where they share a doc_id or lack one:
+each stage gives every row a key and judges it by its own text. Null texts count
+as empty ones.
 """
 
 from __future__ import annotations
@@ -21,40 +21,61 @@ from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+#: Column with the key of a row within one stage.
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row. They are written once, so a row keeps
+    its key when a task runs again."""
+    path = work_dir(docs.sparkSession, "keyed")
+    keyed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    keyed.write.parquet(path)
+    return docs.sparkSession.read.schema(keyed.schema).parquet(path)
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The same rows with their keys as doc_id."""
+    return keyed.withColumn("doc_id", F.col(ROW))
+
+
+def _chosen(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is a doc_id of ``rows``, without the key."""
+    return keyed.join(rows.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep; labels prove the cutoffs."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return _with_ids(docs, quality.judge(docs, labels).where("kept"))
+    keyed = _keyed(docs)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
+    labels = labels.join(keyed.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    return _chosen(keyed, quality.judge(_by_row(keyed), labels).where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_ids(docs, first).dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(_by_row(keyed), shingle=4, max_bits=4).select(F.col("doc_id").alias(ROW), "component_id")
+    ids = keyed.select(ROW, F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    first = groups.join(ids, ROW).groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id", ROW)).alias("first"))
+    return _chosen(keyed, first.select(F.col(f"first.{ROW}").alias("doc_id")))
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the 400-byte strings that occur more than once."""
-    cleaned = substrings.remove_repeated_strings(docs, length=400, with_text=True).select(F.col("doc_id").alias("cleaned_id"), F.col("text").alias("kept_text"))
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    joined = cleaned.join(others, others["doc_id"].eqNullSafe(cleaned["cleaned_id"]))
+    keyed = _keyed(docs)
+    cleaned = substrings.remove_repeated_strings(_by_row(keyed), length=400, with_text=True).select(F.col("doc_id").alias("cleaned_row"), F.col("text").alias("kept_text"))
+    others = keyed.drop("text")
+    joined = cleaned.join(others, others[ROW] == cleaned["cleaned_row"])
     columns = {"text": cleaned["kept_text"], "n_chars": F.length(cleaned["kept_text"]).cast("bigint")}
     return joined.select([columns[c].alias(c) if c in columns else others[c] for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
+    keyed = _keyed(docs)
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    found = decontaminate.contamination(docs, items, size=10)
-    clean = found.groupBy("doc_id").agg(F.bool_or("contaminated").alias("any")).where("not any")
-    return _with_ids(docs, clean)
+    return _chosen(keyed, decontaminate.contamination(_by_row(keyed), items, size=10).where("not contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

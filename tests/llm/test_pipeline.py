@@ -41,3 +41,13 @@ def test_odd_rows(spark, tiny):
         assert docs.columns == empty.columns
         assert stage(spark, empty, tiny).count() == 0
     assert docs.where("doc_id in (1, 5) and length(text) < 2500").count() == 2
+
+
+def test_different_texts_stay_whatever_their_ids(spark, tiny):
+    """Rows made up for the test: different texts without an id or with the same one."""
+    r = random.Random(4)
+    texts = [" ".join("w%d" % r.randrange(9999) for _ in range(300)) for _ in range(6)]
+    docs = spark.createDataFrame(list(zip([None, None, None, 7, 7, 8], texts)) + [(None, texts[5])], "doc_id bigint, text string").selectExpr("*", "'en' as lang")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, tiny).checkpoint()
+    assert sorted((x.text, x.doc_id or 0) for x in docs.collect()) == sorted(zip(texts, [0, 0, 0, 7, 7, 8]))
