@@ -6,76 +6,76 @@ writes what a stage returns and reads it back for the next, so a lost executor
 never costs more than one stage. All stages but the last return the columns they
 got; ``n_chars``, where present, follows the text.
 
-Rows are documents of their own, also where they share a doc_id or lack one:
-each stage gives every row a key and judges it by its own text. Null texts count
-as empty ones.
+Rows are documents of their own, also where they share a doc_id or lack one: a
+row is known by a 64-bit hash of its doc_id and text, so stages need no copy of
+the documents to tell them apart. Rows alike in both are repeats of one another.
+Null texts count as empty ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelex.llm import decontaminate, packing, quality, shards, simhash, substrings
 from pagelex.plans.tables import table_path
-from pagelex.session import work_dir
+from pagelex.session import released_work, work_dir
 
 
-#: Column with the key of a row within one stage.
-ROW = "_row"
+def _key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row. They are written once, so a row keeps
-    its key when a task runs again."""
-    path = work_dir(docs.sparkSession, "keyed")
-    keyed = docs.withColumn(ROW, F.monotonically_increasing_id())
-    keyed.write.parquet(path)
-    return docs.sparkSession.read.schema(keyed.schema).parquet(path)
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The same rows with their keys as doc_id."""
+    return docs.withColumn("doc_id", _key(docs))
 
 
-def _by_row(keyed: DataFrame) -> DataFrame:
-    """The same rows with their keys as doc_id."""
-    return keyed.withColumn("doc_id", F.col(ROW))
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written and read back. Spark then knows their size, and sends
+    them to the documents if they are few instead of shuffling all texts."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _chosen(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose key is a doc_id of ``rows``, without the key."""
-    return keyed.join(rows.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+def _chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is a doc_id of ``keys``."""
+    return docs.join(keys, _key(docs) == keys["doc_id"], "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep; labels prove the cutoffs."""
-    keyed = _keyed(docs)
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
-    labels = labels.join(keyed.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
-    return _chosen(keyed, quality.judge(_by_row(keyed), labels).where("kept"))
+    labels = labels.join(docs.select("doc_id", _key(docs).alias("key")), "doc_id").select(F.col("key").alias("doc_id"), "quality")
+    return _chosen(docs, _written(quality.judge(_by_key(docs), labels).where("kept").select("doc_id"), "good"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(_by_row(keyed), shingle=4, max_bits=4).select(F.col("doc_id").alias(ROW), "component_id")
-    ids = keyed.select(ROW, F.col("doc_id").isNull().alias("unnamed"), "doc_id")
-    first = groups.join(ids, ROW).groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id", ROW)).alias("first"))
-    return _chosen(keyed, first.select(F.col(f"first.{ROW}").alias("doc_id")))
+    groups = (simhash.near_duplicates(_by_key(docs), shingle=4, max_bits=4)
+              .groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("copies")))
+    ids = docs.groupBy(_key(docs).alias("key")).agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col("key").alias("doc_id"), "copies")).alias("first")
+    chosen = _written(groups.join(ids, "key").groupBy("component").agg(first).select("first.doc_id", "first.copies"), "firsts")
+    repeated = _chosen(docs, chosen.where("copies > 1")).dropDuplicates(["doc_id", "text"])
+    return _chosen(docs, chosen.where("copies = 1")).unionByName(repeated)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the 400-byte strings that occur more than once."""
-    keyed = _keyed(docs)
-    cleaned = substrings.remove_repeated_strings(_by_row(keyed), length=400, with_text=True).select(F.col("doc_id").alias("cleaned_row"), F.col("text").alias("kept_text"))
-    others = keyed.drop("text")
-    joined = cleaned.join(others, others[ROW] == cleaned["cleaned_row"])
-    columns = {"text": cleaned["kept_text"], "n_chars": F.length(cleaned["kept_text"]).cast("bigint")}
-    return joined.select([columns[c].alias(c) if c in columns else others[c] for c in docs.columns])
+    cleaned = substrings.remove_repeated_strings(_by_key(docs), length=400, with_text=True).where("n_removed > 0")
+    changed = _written(cleaned.select("doc_id", "text").dropDuplicates(["doc_id"]), "cleaned")
+    text = F.coalesce(changed["text"], docs["text"])
+    columns = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return docs.join(changed, _key(docs) == changed["doc_id"], "left").select([columns.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    keyed = _keyed(docs)
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _chosen(keyed, decontaminate.contamination(_by_row(keyed), items, size=10).where("not contaminated"))
+    clean = decontaminate.contamination(_by_key(docs), items, size=10).where("not contaminated")
+    return _chosen(docs, _written(clean.select("doc_id"), "clean"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -93,10 +93,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents."""
+    """Apply all stages to the table of documents. The work folders of a stage
+    are deleted once its output is written; in the end only the result stays."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for number, (_, stage) in enumerate(STAGES):
-        path = work_dir(spark, f"stage-{number}")
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    result = work_dir(spark, "packed")
+    with released_work(spark):
+        for number, (_, stage) in enumerate(STAGES, 1):
+            path = result if number == len(STAGES) else work_dir(spark, f"stage-{number}")
+            with released_work(spark):
+                stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +64,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Work folders named so far in each open ``released_work`` block.
+_open_blocks: list[list[str]] = []
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/pagelex-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/pagelex-work/{name}-{uuid.uuid4().hex[:12]}"
+    for block in _open_blocks:
+        block.append(path)
+    return path
+
+
+@contextmanager
+def released_work(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders named inside this block when it ends. Results
+    that are to last must be written elsewhere before."""
+    made: list[str] = []
+    _open_blocks.append(made)
+    try:
+        yield
+    finally:
+        _open_blocks.pop()
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_path(path: str) -> str:
