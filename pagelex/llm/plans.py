@@ -6,9 +6,12 @@ DataFrame. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagelex.llm import decontaminate, html, licences, packing, passages, quality, shards, simhash, substrings, toxicity
+from pagelex.llm import alignment, decontaminate, html, licences, nearest, packing, passages, quality, shards, simhash, substrings, toxicity
 from pagelex.plans.tables import table_path
 from pagelex.session import work_dir
 
@@ -67,3 +70,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return html.extract(_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for each whose id 50 divides."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece vocabulary meet in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
