@@ -41,3 +41,8 @@ def dump_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("seq BIGINT, dump_file STRING, xml STRING").parquet(
         table_path(tables_dir, "dump_pages"))
 
+
+def deletion_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles deleted and restored: (log_id, logged_at, action, doc_id)."""
+    return spark.read.schema("log_id BIGINT, logged_at TIMESTAMP, action STRING, doc_id BIGINT").parquet(
+        table_path(tables_dir, "deletion_log"))
