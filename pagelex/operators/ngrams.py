@@ -13,7 +13,7 @@ nesting a document's table run without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
@@ -90,3 +90,45 @@ def short_documents(docs: DataFrame, sizes=DEFAULT_SIZES, text_col: str = "text"
     return (counted.select(F.explode(F.array(*[F.lit(int(n)) for n in sizes])).alias("n"),
                            "doc_id", "terms")
             .withColumn("has_record", F.col("terms") >= F.col("n")))
+
+
+def winnowed(docs: DataFrame, n: int = 5, window: int = 6, text_col: str = "text") -> DataFrame:
+    """(doc_id, pos, hash): the n-grams that winnowing keeps.
+
+    Of every ``window`` consecutive n-grams the one with the smallest hash stays,
+    of equal ones the last. Two texts that share ``n + window - 1`` terms in a row
+    then keep a common hash within them. A text with fewer n-grams is one window.
+    Everything happens within the row of a text, without a shuffle.
+    """
+    arrays = docs.select("doc_id", tx.terms(text_col).alias("terms")).where(F.size("terms") >= n)
+    # The last of equal hashes has the smallest negated position.
+    hashed = arrays.select("doc_id", F.transform(tx.ngram_hashes("terms", n), lambda h, i: F.struct(h.alias("hash"), (-i).alias("back"))).alias("grams"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("grams") - window + 1, F.lit(1)))
+    kept = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("grams", i, window))))
+    return hashed.select("doc_id", F.inline(kept)).select("doc_id", (-F.col("back")).alias("pos"), "hash")
+
+
+def collocations(docs: DataFrame, min_score: float = 10.83, text_col: str = "text") -> DataFrame:
+    """(first_term, second_term, occurrences, score): neighbouring terms that
+    stand side by side more often than chance would have it.
+
+    ``score`` is the log-likelihood ratio of the pair's four counts: with and
+    without its first and second term. The default cutoff leaves chance 0.1 %.
+    Pairs are counted where texts are read, so frequent words spread over all tasks.
+    """
+    arrays = docs.select(tx.terms(text_col).alias("terms"))
+    neighbours = F.transform(F.slice("terms", 2, F.greatest(F.size("terms") - 1, F.lit(0))),
+                             lambda t, i: F.struct(F.get("terms", i).alias("first_term"), t.alias("second_term")))
+    pairs = arrays.select(F.inline(neighbours)).groupBy("first_term", "second_term").agg(F.count(F.lit(1)).alias("n"))
+    first = pairs.groupBy("first_term").agg(F.sum("n").alias("a"))
+    second = pairs.groupBy("second_term").agg(F.sum("n").alias("b"))
+    total = pairs.agg(F.sum("n").alias("m"))
+    n, a, b, m = (F.col(c).cast("double") for c in "nabm")
+
+    def part(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * m / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(n, a, b) + part(a - n, a, m - b) + part(b - n, m - a, b) + part(m - a - b + n, m - a, m - b))
+    return (pairs.join(first, "first_term").join(second, "second_term").join(F.broadcast(total))
+            .where(n * m > a * b).select("first_term", "second_term", F.col("n").alias("occurrences"), score.alias("score"))
+            .where(F.col("score") >= min_score))

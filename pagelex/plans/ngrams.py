@@ -32,6 +32,17 @@ def ngram_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ng.ngram_records(_docs(spark, tables_dir), (FINGERPRINT_SIZE,)).drop("n")
 
 
+def winnowed_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few 5-grams per article that still catch every copied run of ten words."""
+    return ng.winnowed(_docs(spark, tables_dir), n=5, window=6)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that stand side by side far more often than chance would have it."""
+    return ng.collocations(_docs(spark, tables_dir))
+
+
+
 def multi_size_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N-gram counts of sizes 5, 7 and 10 per article, one tokenization."""
     return ng.size_counts(_docs(spark, tables_dir))
