@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
 from pagelex.operators import index as ix
+from pagelex.operators import links as li
 from pagelex.operators import pages as pg
 from pagelex.plans import tables
 from pagelex.session import work_dir
@@ -82,3 +83,14 @@ def redirect_alias_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     final = pg.resolve_redirects(targets).where("final_id is not null").select(F.col("doc_id").alias("alias_id"), F.col("final_id").alias("doc_id"))
     words = ix.build_postings(targets.select("doc_id", F.col("title").alias("text"))).withColumnRenamed("doc_id", "alias_id")
     return words.join(final, "alias_id").select("term", "alias_id", "doc_id", "positions")
+
+
+def link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles ranked by the links between them."""
+    path = work_dir(spark, "linked-texts")
+    pages = parsed_elements(spark, tables_dir)
+    pg.unique_articles(pages)[0].write.parquet(path)
+    articles = spark.read.parquet(path)
+    targets = pg.redirect_targets(pages, articles)
+    links = li.article_links(articles, pg.resolve_redirects(targets).select("doc_id", "final_id")).checkpoint()
+    return li.link_rank(articles.join(targets, "doc_id", "left_anti"), links)
