@@ -93,10 +93,17 @@ def clean_markup(raw: Column | str, dropped_link_prefixes=DROPPED_LINK_PREFIXES)
     c = F.col(raw) if isinstance(raw, str) else raw
     c = _replaced(c, [COMMENT_RULE, SELF_CLOSING_REF_RULE, REF_RULE])
     nested = [TEMPLATE_RULE, TABLE_RULE, EXTERNAL_LINK_RULE, _dropped_link_rule(dropped_link_prefixes), LINK_RULE]
-    # From the innermost brackets outwards, one level at a time.
+    # From the innermost brackets outwards, one level at a time, until a level
+    # changes nothing. The array of one text lets both fields use it.
     levels = _nesting(c)
-    c = F.aggregate(F.when(levels > 0, F.sequence(F.lit(1), levels)).otherwise(F.array().cast("array<int>")), c,
-                    lambda text, _: _replaced(text, nested))
+
+    def next_level(state: Column, _: Column) -> Column:
+        after = F.transform(F.array(_replaced(state["text"], nested)),
+                            lambda text: F.struct(text.alias("text"), (text == state["text"]).alias("done")))
+        return F.when(state["done"], state).otherwise(F.get(after, F.lit(0)))
+
+    start = F.struct(c.alias("text"), c.isNull().alias("done"))
+    c = F.aggregate(F.when(levels > 0, F.sequence(F.lit(1), levels)).otherwise(F.array().cast("array<int>")), start, next_level)["text"]
     c = _replaced(c, [EXTERNAL_LINK_RULE, BOLD_ITALIC_RULE, HEADING_RULE, LIST_RULE, LINE_BREAK_RULE, TAG_RULE])
     for entity, char in ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))

@@ -104,8 +104,9 @@ def winnowed(docs: DataFrame, n: int = 5, window: int = 6, text_col: str = "text
     # The last of equal hashes has the smallest negated position.
     hashed = arrays.select("doc_id", F.transform(tx.ngram_hashes("terms", n), lambda h, i: F.struct(h.alias("hash"), (-i).alias("back"))).alias("grams"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("grams") - window + 1, F.lit(1)))
-    kept = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("grams", i, window))))
-    return hashed.select("doc_id", F.inline(kept)).select("doc_id", (-F.col("back")).alias("pos"), "hash")
+    # Positions are plain numbers, which Spark tells apart by hashing; structs it would compare in pairs.
+    kept = hashed.select("doc_id", "grams", F.array_distinct(F.transform(starts, lambda i: -F.array_min(F.slice("grams", i, window))["back"])).alias("kept"))
+    return kept.select("doc_id", F.inline(F.transform("kept", lambda p: F.struct(p.alias("pos"), F.get("grams", p)["hash"].alias("hash")))))
 
 
 def collocations(docs: DataFrame, min_score: float = 10.83, text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ Spark's reader and writer so another connector can be used instead.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelex import schemas
@@ -142,13 +142,17 @@ def write_ngrams(ngrams: DataFrame, path: str, sizes) -> None:
     any more; other sizes stay as they are, file for file. A reader that
     filters on ``n`` reads only that partition.
     """
-    none = ngrams.sparkSession.createDataFrame([], schemas.NGRAMS).drop("n")
-    for n in sizes:
-        none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/n={int(n)}")
+    records = Observation()
+    counted = ngrams.observe(records, *[F.count_if(F.col("n") == int(n)).alias(f"n{int(n)}") for n in sizes])
     # Records stay in the partitions they were built in (by doc_id); each
-    # task writes one file per size it holds, with no shuffle.
-    (ngrams.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # task writes one file per size it holds, with no shuffle. Spark puts the new
+    # files in place once all are written, so a failed run loses no record.
+    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("n").parquet(path))
+    none = ngrams.sparkSession.createDataFrame([], schemas.NGRAMS).drop("n")
+    for n in sizes:
+        if not records.get[f"n{int(n)}"]:
+            none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/n={int(n)}")
 
 
 def read_ngrams(spark: SparkSession, path: str) -> DataFrame:

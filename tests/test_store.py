@@ -4,7 +4,9 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from pagelex import schemas
 from pagelex.plans import jobs
 from pagelex.sources import store
 
@@ -84,3 +86,18 @@ def test_compaction_changes_no_posting(spark, odd, scratch):
             got.groupBy("file").agg({"term": "max"}).toDF("file", "high"), "file").orderBy("file").collect():
         assert last is None or last.encode() <= r.low.encode()
         last = r.high
+
+
+def test_failed_rebuild_keeps_old_ngrams(spark, scratch):
+    """Records made up for the test; one of the new ones can't be computed."""
+    def records(rows):
+        return spark.createDataFrame(rows, schemas.NGRAMS)
+
+    old = records([(5, 1, [("a", [0])]), (7, 1, [("b", [0])])])
+    store.write_ngrams(old, scratch, (5, 7))
+    broken = records([(5, 2, [("c", [0])])]).withColumn("doc_id", F.raise_error(F.lit("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write_ngrams(broken, scratch, (5, 7))
+    assert sorted(map(str, store.read_ngrams(spark, scratch).collect())) == sorted(map(str, old.collect()))
+    store.write_ngrams(records([(5, 2, [("c", [0])])]), scratch, (5, 7))
+    assert [(r.n, r.doc_id) for r in store.read_ngrams(spark, scratch).collect()] == [(5, 2)]

@@ -170,3 +170,12 @@ def test_markup_residue_brute_force(spark, odd):
         if kinds:
             want[d] = (kinds, sum(t.count(m) for m in tk.MARKUP_MARKERS))
     assert got == want
+
+
+def test_thousands_of_nested_brackets(spark):
+    """Markup made up for the test: deep templates, and brackets that never close."""
+    deep = "a " + "{{x|" * 3000 + "}}" * 3000 + " b"
+    crossed = "{{ " * 3000 + "word" + " |}" * 3000
+    rows = spark.createDataFrame([(1, deep), (2, crossed), (3, None)], "i int, raw string")
+    got = {r.i: r.text for r in rows.select("i", tx.clean_markup("raw").alias("text")).collect()}
+    assert got == {1: "a b", 2: crossed, 3: None}
