@@ -8,11 +8,17 @@ redirect_title, revision, _corrupt_record, reason``) and the element's
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
+from pagelex.functions.diff import word_changes
 from pagelex.operators import tokens as tk
+from pagelex.session import ship_package
 
 MAIN_NAMESPACE = 0
 
@@ -208,3 +214,39 @@ def resolve_redirects(targets: DataFrame) -> DataFrame:
     final = ~F.col("open") & F.col("at").isNotNull()
     return state.select("doc_id", F.when(final, F.col("at")).alias("final_id"),
                         F.when(final, F.col("hops")).cast("int").alias("hops"))
+
+
+CHANGES_SCHEMA = ("doc_id bigint, version int, kept int, removed int, added int, "
+                  "changes array<struct<pos: int, removed: int, added: array<string>>>")
+
+
+def revision_changes(pages: DataFrame, articles: DataFrame) -> DataFrame:
+    """What each revision of an article changed against the one before it.
+
+    ``articles`` has the doc_ids to look at, ``pages`` all parsed elements. Words
+    are runs without spaces, tabs and line feeds in the raw wikitext; missing and
+    deleted texts have none. One row per revision from the second on: ``version``
+    counts from 1, ``kept`` words stay, and ``changes`` lists at which old word
+    how many go and which come in their place. Each pair of revisions is a row of
+    its own, so a long history spreads over tasks.
+    """
+    ship_package(pages.sparkSession)
+    history = (sound(pages).select(F.col("id").alias("doc_id"), "revision").join(articles.select("doc_id"), "doc_id", "left_semi")
+               .dropDuplicates(["doc_id"]).select("doc_id", F.transform("revision", lambda r: F.coalesce(r["text"], F.lit(""))).alias("texts")))
+    steps = F.when(F.size("texts") > 1, F.sequence(F.lit(2), F.size("texts"))).otherwise(F.array().cast("array<int>"))
+    pairs = history.select("doc_id", F.inline(F.transform(steps, lambda v: F.struct(
+        v.alias("version"), F.get("texts", v - 2).alias("old"), F.get("texts", v - 1).alias("new")))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                old, new = ([w for w in re.split(r"[ \t\n]+", row[side]) if w] for side in ("old", "new"))
+                kept, changes = word_changes(old, new)
+                rows.append({"doc_id": row["doc_id"], "version": row["version"], "kept": kept, "removed": len(old) - kept, "added": len(new) - kept,
+                             "changes": [{"pos": p, "removed": r, "added": a} for p, r, a in changes]})
+            change = pa.struct([("pos", pa.int32()), ("removed", pa.int32()), ("added", pa.list_(pa.string()))])
+            kinds = [("doc_id", pa.int64())] + [(c, pa.int32()) for c in ("version", "kept", "removed", "added")] + [("changes", pa.list_(change))]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+    return pairs.mapInArrow(compare, CHANGES_SCHEMA)

@@ -94,3 +94,10 @@ def link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = pg.redirect_targets(pages, articles)
     links = li.article_links(articles, pg.resolve_redirects(targets).select("doc_id", "final_id")).checkpoint()
     return li.link_rank(articles.join(targets, "doc_id", "left_anti"), links)
+
+
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each revision of an article changed, word by word."""
+    pages = parsed_elements(spark, tables_dir)
+    articles, _ = pg.unique_articles(pg.slim_pages(pages).withColumn("raw_text", F.lit("")))
+    return pg.revision_changes(pages, articles)
