@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,11 @@ from pagelex.llm.workers import prepare, slices
 from pagelex.session import work_dir
 
 #: Bytes of text that share one row of pairs, and that are aligned together.
-CHUNK_BYTES, PART_BYTES = 16 << 20, 1 << 20
+CHUNK_BYTES, PART_BYTES = 8 << 20, 1 << 20
+#: Byte-level tokenizers always begin a token at a space before a letter or digit.
+WORD_START = re.compile(r" (?=\w)")
+#: Distinct words whose ids a worker keeps; beyond that it starts anew.
+CACHED_WORDS = 300_000
 CHUNK_SCHEMA = ("chunk bigint, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
                 "n_links array<bigint>, groups array<string>, links binary, pairs array<bigint>, holders array<bigint>")
 RESULT_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
@@ -64,19 +69,44 @@ class Pair:
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.sizes = [np.array(list(map(len, table)), np.int64) for table in (self.bytes_a, self.bytes_b)]
         # Each id as text with the mark that can follow it: none, ',', ';' or '|'.
+        self.cache: dict[str, bytes] = {}
         self.ids = max(len(self.bytes_a), len(self.bytes_b))
         self.written = [f"{i}{mark}" for mark in ("", ",", ";", "|") for i in range(self.ids)]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none where the tokens don't spell the text."""
+    def _learn(self, words: list[str]) -> None:
+        """Put the ids of some words, each with a space before it, into the cache.
+        They are encoded as one text and told apart by their bytes."""
+        joined = "".join(f" {w}" for w in words).encode()
+        ids = np.array(self.a.encode_batch_fast([joined.decode()], add_special_tokens=False)[0].ids, "<u4")
+        if b"".join(map(self.bytes_a.__getitem__, ids.tolist())) != joined:
+            raise ValueError("the byte-level tokenizer must not change texts")
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        last = (np.searchsorted(np.cumsum(self.sizes[0][ids]), ends) + 1) * 4
+        raw = ids.tobytes()
+        self.cache.update(zip(words, map(raw.__getitem__, map(slice, [0, *last[:-1].tolist()], last.tolist()))))
+
+    def _encode_a(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of a space and each text; each distinct word is encoded once."""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache = {}
+        cut = list(map(WORD_START.split, texts))
+        new = {w for words in cut for w in words if w not in self.cache}
+        plain = [w for w in new if WORD_START.match(f" {w}")]
+        for start in range(0, len(plain), 2_000):
+            self._learn(plain[start:start + 2_000])
+        for other in new.difference(plain):
+            self._learn([other])
+        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4") for words in cut]
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of both sides; none where the B tokens don't spell the text."""
         full = [i for i, t in enumerate(texts) if t]
-        found_a = self.a.encode_batch_fast([" " + texts[i] for i in full], add_special_tokens=False)
+        found_a = self._encode_a([texts[i] for i in full])
         found_b = self.b.encode([texts[i] for i in full], num_threads=1)
-        a, b = [[] for _ in texts], [[] for _ in texts]
+        a, b = ([np.zeros(0, np.int64)] * len(texts) for _ in range(2))
         for i, x, y in zip(full, found_a, found_b):
-            x, spelt = x.ids, b" " + texts[i].encode()
-            if b"".join(map(self.bytes_b.__getitem__, y)) == spelt == b"".join(map(self.bytes_a.__getitem__, x)):
-                a[i], b[i] = x, y
+            if b"".join(map(self.bytes_b.__getitem__, y)) == b" " + texts[i].encode():
+                a[i], b[i] = x.astype(np.int64), np.array(y, np.int64)
         return a, b
 
 
@@ -96,7 +126,7 @@ def align(a: list[np.ndarray], b: list[np.ndarray], sizes: list[np.ndarray]) ->
     """Groups and links of texts whose ids on both sides are ``a`` and ``b``.
     ``sizes`` has the number of bytes of each id of either side. Both sides must
     spell the same bytes, so texts can lie one behind the other."""
-    ids = [np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in (a, b)]
+    ids = [np.concatenate(x) for x in (a, b)]
     ends = [np.cumsum(size[i]) for size, i in zip(sizes, ids)]
     starts = [end - size[i] for end, size, i in zip(ends, sizes, ids)]
     side = np.repeat([0, 1], [len(ids[0]), len(ids[1])])
@@ -130,8 +160,8 @@ def _part(texts: list[str], pair: Pair) -> tuple[dict[str, list], np.ndarray, np
     """Columns for each text, the pair of ids of every link, and its text."""
     a, b = pair.encode(texts)
     n_a, n_b = list(map(len, a)), list(map(len, b))
-    found = align([np.array(x, np.int64) for x in a], [np.array(x, np.int64) for x in b], pair.sizes)
-    flat = [np.array([i for x in side for i in x], np.int64) for side in (a, b)]
+    found = align(a, b, pair.sizes)
+    flat = [np.concatenate(side) for side in (a, b)]
     keys = flat[0][found.link_a] << 32 | flat[1][found.link_b]
     doc = np.repeat(np.arange(len(texts)), n_a)[found.link_a]
     opens = np.diff(found.group, prepend=0) > 0
@@ -210,8 +240,8 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataF
     it. ``n_best`` counts the links whose count is the highest of their A id,
     ``count_sum`` adds up the counts of all links. ``groups_sha256`` digests the
     groups, written as ``a1,a2|b1;a3|b2``. Null and empty texts, and those that
-    the tokens of either side don't spell byte for byte, have no tokens: zeros
-    and an empty digest. Repeated rows count as rows of their own.
+    the B tokens don't spell byte for byte, have no tokens: zeros and an empty
+    digest. The A tokens must spell every text. Repeated rows count as rows of their own.
     """
     spark = docs.sparkSession
     prepare(spark)
