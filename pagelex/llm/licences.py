@@ -11,7 +11,9 @@ with blank lines only, and what either cut finds counts. Lines that hold only
 comment marks are blank, and list numbers are no part of a sentence.
 
 Notices vary in wording, so they are recognised by a grant ("licensed under",
-"modify it under the terms of") with the name of a licence right after it.
+"modify it under the terms of") with the names of one or more licences right
+after it. A sentence that only names a licence is a title. Where a known sentence
+names the holder of the rights, any name fits.
 Identifiers after ``SPDX-License-Identifier:`` are taken as they stand.
 """
 
@@ -74,6 +76,14 @@ SENTENCES = (
     ("cc0-title", "CC0 1.0 Universal"),
 )
 
+#: Identifier and pattern of known sentences that name somebody, in normalised wording. The name itself can end
+#: in a full stop and so cut the sentence; what follows it is enough.
+OPEN_SENTENCES = (
+    ("bsd-names", r"\bnor the names of (?:its |their |any |other )?contributors may be used to endorse or promote products derived from "
+                  r"this software without (?:specific )?prior written permission$"),
+    ("bsd-names", r"\bmay not be used to endorse or promote products derived from this software without (?:specific )?prior written permission$"),
+)
+
 _LATER = r"(?: of the (?:\w+ )*license)?(?:\+| or (?:at your option )?(?:any )?(?:later|newer))"
 
 
@@ -139,6 +149,12 @@ NAMES = (
 #: What stands before the name of a licence in a notice.
 GRANT = (r"\b(?:licen[sc]ed|released|distributed|published|available|provided|covered|shared|redistribute it|modify it|"
          r"subject to|dedicated)(?: to the public)?(?: under|(?<=subject to)|(?<=dedicated) to)(?: the| a| an)?(?: terms(?: and conditions)? of)?(?: the| a| an)? ")
+#: What can stand between a grant and the names of several licences, and between these.
+CHOICE = r"^(?:(?:either|both|one|any|your choice)(?: of)? |the |a |an |terms of )*"
+ALSO = r" (?:and or|or|and)(?: under)? (?=(?:the |a |an )?(?:" + "|".join(name for _, name in NAMES) + r")(?![a-z0-9]))"
+#: Licences whose name alone says which version is meant.
+TITLES = tuple((licence, name) for licence, name in NAMES
+               if licence not in ("AGPL", "LGPL", "GPL", "Apache", "BSD", "MPL", "GFDL") and not (licence.startswith("CC-") and licence[-1].isalpha()))
 
 #: Licence and the identifiers that stand for it, one right after the other among the known sentences of a text.
 RULES = (
@@ -193,10 +209,16 @@ def _signed(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), lambda x: reduce(Column.__or__, [F.contains(x, F.lit(sign)) for sign in SIGNS]))
 
 
+def _first_name(text: Column, before: str, names: tuple, after: str) -> Column:
+    return F.coalesce(*[F.when(text.rlike(f"{before}{name}{after}"), F.lit(f"names-{licence}")) for licence, name in names])
+
+
 def _named(sentence: Column) -> Column:
-    """The identifier of the licence that a notice names, or null."""
-    names = [F.when(sentence.rlike(f"{GRANT}{name}(?![a-z0-9])"), F.lit(f"names-{licence}")) for licence, name in NAMES]
-    return F.when(sentence.rlike(GRANT), F.coalesce(*names))
+    """The identifiers of the licences that a notice or title names."""
+    parts = F.split(F.regexp_extract(sentence, f"{GRANT}(.*)$", 1), ALSO)
+    granted = F.transform(parts, lambda part: _first_name(part, CHOICE, NAMES, r"(?![a-z0-9])"))
+    title = F.when(sentence.rlike("licen[sc]e"), _first_name(sentence, r"^(?:licen[sc]e )?(?:the )?", TITLES, r"(?: licen[sc]e)?(?: mit| isc)?$"))
+    return F.when(sentence.rlike(GRANT), granted).otherwise(F.array(title))
 
 
 def _spdx(text: Column) -> Column:
@@ -210,7 +232,12 @@ def _identifiers(text: Column, ends: str) -> Column:
     """The identifiers of a text's known sentences in order, each between bars."""
     known = F.create_map(*[x for name, wording in SENTENCES for x in (normalised(F.lit(wording)), F.lit(name))])
     signed = F.filter(F.split(text, ends), _signed)
-    found = F.transform(F.transform(signed, normalised), lambda s: F.coalesce(F.try_element_at(known, s), _named(s)))
+
+    def identified(sentence: Column) -> Column:
+        name = F.coalesce(F.try_element_at(known, sentence), *[F.when(sentence.rlike(pattern), F.lit(name)) for name, pattern in OPEN_SENTENCES])
+        return F.when(name.isNotNull(), F.array(name)).otherwise(_named(sentence))
+
+    found = F.flatten(F.transform(F.transform(signed, normalised), identified))
     return F.array_join(F.transform(F.array_compact(found), lambda x: F.concat(F.lit("|"), x, F.lit("|"))), "")
 
 

@@ -65,3 +65,24 @@ def test_query_finds_every_notice_line(spark, tiny):
     want = sorted(r.doc_id for r in docs if "Released under the MIT License." in r.text.split("\n"))
     got = plans.licence_mentions(spark, tiny).where("licence = 'MIT'").collect()
     assert sorted(r.doc_id for r in got) == want
+
+
+def test_any_holder_several_licences_and_titles(spark):
+    """Notices made up for the test, with invented holders."""
+    end = "contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    cases = [
+        (BSD + f"\n 3. Neither the name of Example Inc. nor the names of its\n    {end}", {"BSD-3-Clause"}),
+        (BSD + f"\n * Neither the name of the University of Somewhere nor the names of its {end}", {"BSD-3-Clause"}),
+        (BSD + "\n3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.", {"BSD-3-Clause"}),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", {"Apache-2.0", "MIT"}),
+        ("It is dual-licensed under the MIT license and the Apache License 2.0.", {"Apache-2.0", "MIT"}),
+        ("Released under the MPL 2.0, or the GPL version 2 or later or the LGPL 2.1.", {"MPL-2.0", "GPL-2.0-or-later", "LGPL-2.1-only"}),
+        ("MIT License\n\nCopyright (c) 2020 Somebody", {"MIT"}), ("The MIT License (MIT)", {"MIT"}), ("License: MIT", {"MIT"}),
+        ("License: Apache-2.0", {"Apache-2.0"}), ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", {"GPL-3.0-only"}),
+        ("A driving license and the MIT campus.", None), ("MIT", None), ("Licensed under and or the", None),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = {}
+    for r in licences.licences(docs).collect():
+        got.setdefault(r.doc_id, set()).add(r.licence)
+    assert {t: got.get(i) for i, (t, _) in enumerate(cases)} == dict(cases)
