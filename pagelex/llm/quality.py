@@ -1,21 +1,23 @@
 """Quality rules whose cutoffs keep a promise about good documents.
 
-Fixed rules reject texts that are very short or mostly repetition. Further
-rules compare a share (of symbols, repeated lines, repeated words) with a
-cutoff. Labelled documents decide the cutoffs, for each stratum of the corpus
-by itself. A cutoff may be used only if the labels prove that it rejects no
-more than a given share of good documents:
+Fixed rules reject texts that are very short or mostly repetition. All others
+get a score: the largest of their shares of symbols, repeated lines and repeated
+words, each with a fixed weight. Labelled documents decide the cutoff of the
+score, for each stratum of the corpus by itself. A cutoff may be used only if the
+labels prove that it rejects no more than a given share of good documents:
 
 * The exact binomial tail says how likely so few rejected good documents would
   be if the true share were above the limit.
-* Cutoffs of one rule are tested from the loosest on, and testing stops at the
-  first that fails. That order needs no correction of its own.
-* The error is split evenly over all rules and strata (Bonferroni), so the
-  promise holds for all of them together with the stated confidence.
+* Cutoffs are tested from the loosest on, and testing stops at the first that
+  fails. That order needs no correction of its own. As all shares go into one
+  score, a stratum needs one such series only, which has the whole limit.
+* The error is split evenly over all strata (Bonferroni), so the promise holds
+  for all of them together with the stated confidence.
 
 Among proven cutoffs, the one that best separates bad from good documents is
 used. A stratum with too few labels to prove anything keeps all documents that
-pass the fixed rules.
+pass the fixed rules; with four strata and the default limits, about 145 good
+documents are enough.
 """
 
 from __future__ import annotations
@@ -65,12 +67,18 @@ def measures(docs: DataFrame, *keep: str) -> DataFrame:
         F.coalesce(F.size(covered), F.lit(0)).cast("bigint").alias("n_repeat_words"))
 
 
-#: The two measures whose ratio each rule looks at, part and whole.
-RULES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-}
+#: Part and whole of each share, and its weight. Lists, verse and dialogue repeat
+#: themselves, but prose has few symbols: 6 % of them weigh as much as 30 % repetition.
+SHARES = [("n_symbols", "word_chars", 1.0), ("n_dup_lines", "n_lines", 0.2), ("n_repeat_words", "n_words", 0.2)]
+
+
+def _score() -> Column:
+    return F.greatest(*[_share(part, whole) * weight for part, whole, weight in SHARES])
+
+
+def _step() -> Column:
+    """The lowest step that a document's score isn't above."""
+    return F.ceil(_score() * STEPS).cast("int")
 
 
 def _log_factorial(n: Column) -> Column:
@@ -97,35 +105,31 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def proven_cutoffs(labelled: DataFrame, max_rejected: float, error: float) -> DataFrame:
-    """(stratum, rule, cutoff): for each stratum and rule, the best cutoff that
-    is proven to reject few good documents; none where nothing is proven.
+    """(stratum, step): for each stratum, the best cutoff that is proven to reject
+    few good documents, in steps; none where nothing is proven.
 
-    ``labelled`` has stratum, good (boolean) and the measures. Together, the
-    rules reject at most ``max_rejected`` of a stratum's good documents, for
-    all strata at once with probability 1 - ``error`` or more.
+    ``labelled`` has stratum, good (boolean) and the measures. The cutoffs reject
+    at most ``max_rejected`` of a stratum's good documents, for all strata at once
+    with probability 1 - ``error`` or more.
     """
-    limit = max_rejected / len(RULES)
-    # A share above step/STEPS is rejected by the cutoff of that step.
-    steps = [F.struct(F.lit(name).alias("rule"), F.ceil(_share(*share) * STEPS).cast("int").alias("above")) for name, share in RULES.items()]
-    counts = (labelled.select("stratum", "good", F.inline(F.array(*steps)))
-              .groupBy("stratum", "rule", "above").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    tests = len(RULES) * max(1, counts.select("stratum").distinct().count())
-    every = F.explode(F.sequence(F.lit(0), F.lit(STEPS)))
-    grid = (counts.select("stratum", "rule").distinct().withColumn("above", every)
-            .join(counts.withColumnRenamed("stratum", "s").withColumnRenamed("rule", "r").withColumnRenamed("above", "x"),
-                  F.col("stratum").eqNullSafe(F.col("s")) & (F.col("rule") == F.col("r")) & (F.col("above") == F.col("x")), "left")
-            .select("stratum", "rule", "above", F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("bad", F.lit(0)).alias("bad")))
-    group = Window.partitionBy("stratum", "rule")
+    counts = (labelled.groupBy("stratum", _step().alias("above"))
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    strata = max(1, counts.select("stratum").distinct().count())
+    steps = F.explode(F.sequence(F.lit(0), F.lit(STEPS))).alias("above")
+    # Every stratum has every step, also those that no document is at.
+    none = counts.select("stratum").distinct().select("stratum", steps, F.lit(0).alias("good"), F.lit(0).alias("bad"))
+    grid = counts.unionByName(none).groupBy("stratum", "above").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    group = Window.partitionBy("stratum")
     looser = group.orderBy(F.desc("above"))
     tested = grid.select(
-        "stratum", "rule", (F.col("above") - 1).alias("step"),
+        "stratum", (F.col("above") - 1).alias("step"),
         F.sum("good").over(looser).alias("k"), F.sum("good").over(group).alias("n"),
         F.sum("bad").over(looser).alias("bad"), F.sum("bad").over(group).alias("all_bad")).where("step >= 0")
-    proven = tested.withColumn("fails", (F.col("n") == 0) | (binomial_tail(F.col("k"), F.col("n"), limit) > error / tests))
+    proven = tested.withColumn("fails", (F.col("n") == 0) | (binomial_tail(F.col("k"), F.col("n"), max_rejected) > error / strata))
     gain = F.col("bad") / F.greatest("all_bad", F.lit(1)) - F.col("k") / F.col("n")
     return (proven.withColumn("stopped", F.max("fails").over(group.orderBy(F.desc("step")))).where(~F.col("stopped"))
             .withColumn("gain", gain).where("gain > 0")
-            .groupBy("stratum", "rule").agg((F.max_by("step", F.struct("gain", "step")) / STEPS).alias("cutoff")))
+            .groupBy("stratum").agg(F.max_by("step", F.struct("gain", "step")).alias("step")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words: int = 50,
@@ -146,10 +150,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
         "base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     cutoffs = proven_cutoffs(measured.where(~F.col("base_failed")).join(good, "doc_id"), max_rejected, error)
-    # One row for each stratum, with a column for each rule.
-    wide = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
-        *[F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"max_{name}") for name in RULES])
-    rejected = reduce(lambda a, b: a | b, [F.coalesce(_share(*share) > F.col(f"max_{name}"), F.lit(False)) for name, share in RULES.items()])
-    return (measured.join(wide, F.col("stratum").eqNullSafe(F.col("of")), "left")
+    cutoffs = cutoffs.withColumnRenamed("stratum", "of")
+    return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~rejected).alias("kept"), "n_lines", *[f"max_{name}" for name in RULES]))
+                    (~F.col("base_failed") & F.coalesce(_step() <= F.col("step"), F.lit(True))).alias("kept"),
+                    "n_lines", _score().alias("score"), (F.col("step") / STEPS).alias("cutoff")))

@@ -1,6 +1,7 @@
+import random
 import re
 from collections import Counter
-from math import comb
+from math import ceil, comb
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,41 @@ def test_binomial_tail_is_exact(spark):
         assert abs(got - want) < 1e-9 * want + 1e-15
 
 
+def plain_cutoff(rows, limit, error):
+    """The best proven step for (good, score) rows of one stratum."""
+    steps = [(good, ceil(score * quality.STEPS)) for good, score in rows]
+    n, all_bad = sum(g for g, _ in steps), sum(not g for g, _ in steps)
+    best = None
+    for step in reversed(range(quality.STEPS)):
+        k = sum(g for g, s in steps if s > step)
+        if not n or k > n * limit or sum(comb(n, i) * limit**i * (1 - limit)**(n - i) for i in range(k + 1)) > error:
+            break
+        gain = sum(not g for g, s in steps if s > step) / max(1, all_bad) - k / n
+        if gain > 0 and (best is None or gain > best[0]):
+            best = gain, step
+    return best and best[1]
+
+
+def test_cutoffs_match_plain_version(spark):
+    """Measures made up for the test, of strata with few and many labels."""
+    draw, rows = random.Random(5), []
+    for stratum, count in [("a", 2000), ("b", 400), ("c", 180), ("d", 60), (None, 300)]:
+        for _ in range(count):
+            good = draw.random() < 0.85
+            symbols = draw.choice([0, 0, 0, 2]) if good else draw.randrange(40)
+            repeats = draw.randrange(90) if draw.random() < 0.03 else 0
+            rows.append((stratum, good, symbols, 100, repeats // 9, 10, repeats, 100))
+    names = "stratum string, good boolean, n_symbols int, word_chars int, n_dup_lines int, n_lines int, n_repeat_words int, n_words int"
+    got = {r.stratum: r.step for r in quality.proven_cutoffs(spark.createDataFrame(rows, names), 0.03, 0.05).collect()}
+    want = {}
+    for stratum in {r[0] for r in rows}:
+        scored = [(r[1], max(r[2] / r[3], r[4] / r[5] * 0.2, r[6] / r[7] * 0.2)) for r in rows if r[0] == stratum]
+        step = plain_cutoff(scored, 0.03, 0.05 / 5)
+        if step is not None:
+            want[stratum] = step
+    assert got == want and {"a", "b"} <= got.keys() and "d" not in got
+
+
 def labelled(spark, good, bad, lang):
     """Made-up texts: good ones without symbols, bad ones full of them."""
     words = " ".join(f"w{i}" for i in range(60))
@@ -45,9 +81,9 @@ def labelled(spark, good, bad, lang):
 
 
 def test_cutoffs_need_enough_labels(spark):
-    docs, labels = labelled(spark, 900, 30, "en")
+    docs, labels = labelled(spark, 150, 30, "en")
     kept = quality.judge(docs, labels).where("kept").select("doc_id").collect()
-    assert sorted(r.doc_id for r in kept) == list(range(900))
+    assert sorted(r.doc_id for r in kept) == list(range(150))
     docs, labels = labelled(spark, 50, 30, None)
     assert quality.judge(docs, labels).where("kept").count() == 80
 
