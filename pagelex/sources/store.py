@@ -6,12 +6,16 @@ Spark's reader and writer so another connector can be used instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelex import schemas
 
+REPORTS_SCHEMA = "number bigint, name string"
+
 
 class DuplicateKeyError(ValueError):
     """A batch to be written holds a key twice."""
@@ -159,3 +163,22 @@ def read_ngrams(spark: SparkSession, path: str) -> DataFrame:
     """N-gram records (n, doc_id, hashes); ``n`` comes from the partition
     folders, so a filter on it reads only that size's files."""
     return spark.read.schema(schemas.NGRAMS).parquet(path).select("n", "doc_id", "hashes")
+
+
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the newest report in the folder ``path`` and read them
+    back. From then on ``read_report`` gives this one. Nothing is deleted: older
+    reports stay in the folder, and so does anything else there."""
+    spark, name = rows.sparkSession, f"report-{uuid.uuid4().hex[:12]}"
+    listed, number = f"{path.rstrip('/')}/written", 0
+    if table_exists(spark, listed):
+        number = spark.read.schema(REPORTS_SCHEMA).parquet(listed).agg(F.max("number")).first()[0] + 1
+    rows.write.parquet(f"{path.rstrip('/')}/{name}")
+    spark.createDataFrame([(number, name)], REPORTS_SCHEMA).coalesce(1).write.mode("append").parquet(listed)
+    return read_report(spark, path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete report in a folder."""
+    listed = spark.read.schema(REPORTS_SCHEMA).parquet(f"{path.rstrip('/')}/written")
+    return spark.read.parquet(f"{path.rstrip('/')}/{listed.agg(F.max_by('name', 'number')).first()[0]}")
