@@ -7,7 +7,8 @@ wherever they cannot decide it:
 
 1. Articles with the same words in the same numbers form one class, which is
    compared with others once.
-2. Rare terms alone give each class a similarity that its k-th best surely has.
+2. Rare terms name some likely relatives of each class. The similarities of these
+   few show what its k-th best reaches at least.
 3. A class leaves out its commonest terms as long as these could not reach that
    similarity even with a perfect match. All classes sharing another term with it
    are candidates.
@@ -60,13 +61,21 @@ def _products(left: DataFrame, right: DataFrame) -> DataFrame:
             .groupBy("class", "other").agg(F.sum(F.col("weight") * F.col("theirs")).alias("score")))
 
 
+def _compared(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """(class, other, score): the product of each term that given pairs share."""
+    theirs = right.select(F.col("class").alias("other"), "term", F.col("weight").alias("theirs"))
+    return (pairs.select("class", "other").join(left.select("class", "term", "weight"), "class").join(theirs, ["other", "term"])
+            .select("class", "other", (F.col("weight") * F.col("theirs")).alias("score")))
+
+
 def similar_classes(weights: DataFrame, k: int = 10, rare: int = 30) -> DataFrame:
     """(class, other, similarity): the ``k`` most similar classes of each, and
-    possibly more. Terms of up to ``rare`` classes give the first estimate."""
+    possibly more. Terms of up to ``rare`` classes name the first relatives."""
     few = weights.where(F.col("spread") <= rare)
-    best = Window.partitionBy("class").orderBy(F.desc("score"))
-    floors = (_products(few, few).withColumn("place", F.row_number().over(best)).where(F.col("place") == k)
-              .select("class", (F.col("score") - MARGIN).alias("floor")))
+    best = Window.partitionBy("class").orderBy(F.desc("score"), "other")
+    likely = _products(few, few).withColumn("place", F.row_number().over(best)).where(F.col("place") <= 3 * k).select("class", "other")
+    floors = (_compared(likely, weights, weights).groupBy("class", "other").agg(F.sum("score").alias("score"))
+              .withColumn("place", F.row_number().over(best)).where(F.col("place") == k).select("class", (F.col("score") - MARGIN).alias("floor")))
     # The length of a class's vector from each term to its commonest one.
     onwards = Window.partitionBy("class").orderBy(F.desc("spread"), "term").rowsBetween(Window.unboundedPreceding, 0)
     reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards))
@@ -76,9 +85,7 @@ def similar_classes(weights: DataFrame, k: int = 10, rare: int = 30) -> DataFram
     found = _written(_products(split.where("not left_out"), weights).join(limits, "class")
                      .where(F.col("floor").isNull() | (F.col("score") + F.col("rest") >= F.col("floor")))
                      .select("class", "other", "score"), "related-candidates")
-    theirs = weights.select(F.col("class").alias("other"), "term", F.col("weight").alias("theirs"))
-    more = (found.select("class", "other").join(split.where("left_out").select("class", "term", "weight"), "class")
-            .join(theirs, ["other", "term"]).select("class", "other", (F.col("weight") * F.col("theirs")).alias("score")))
+    more = _compared(found, split.where("left_out"), weights)
     return found.unionByName(more).groupBy("class", "other").agg(F.round(F.sum("score"), 9).alias("similarity")).where("similarity > 0")
 
 
