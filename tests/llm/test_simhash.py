@@ -29,6 +29,12 @@ def test_every_close_pair_is_found(spark):
     assert got == want
 
 
+def test_close_pairs_stay_off_the_driver(spark):
+    few = spark.createDataFrame([(1,), (3,), (-8,)], "bits bigint")
+    plan = simhash.close_pairs(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_documents(spark):
     """Texts made up for the test: copies, a near copy, empty and null ones."""
     r = random.Random(9)
