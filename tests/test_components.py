@@ -1,6 +1,6 @@
 import random
 
-from pagelex.operators.components import smallest_reachable
+from pagelex.operators.components import _large_star, _small_star, smallest_reachable
 
 
 def brute_force(edges):
@@ -35,3 +35,9 @@ def test_random_graphs_match_brute_force(spark):
 def test_empty_and_odd_edges(spark):
     assert found(spark, []) == {}
     assert found(spark, [(4, 4), (None, 2), (7, 6), (6, 7), (7, 6)]) == {4: 4, 6: 6, 7: 6}
+
+
+def test_no_vertices_pass_through_the_driver(spark):
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "v bigint, u bigint")
+    for step in (_large_star, _small_star):
+        assert "Broadcast" not in step(edges)._jdf.queryExecution().executedPlan().toString()
