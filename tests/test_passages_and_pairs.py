@@ -102,3 +102,12 @@ def test_replaced_words_stay_in_a_passage(spark, scratch):
         report = duplicates.check_suspects(texts, docs, f"{scratch}/report")
         assert [tuple(r)[:6] for r in report.collect()] == [(1, 7, 0, 2, 30, 29)]
     assert duplicates.check_suspects(texts.where("false"), docs, f"{scratch}/none").count() == 0
+
+
+def test_passages_are_located_without_the_driver(spark):
+    """N-grams and token ranges of many texts must not be gathered for a broadcast."""
+    texts = spark.createDataFrame([(1, "a b c d e f g")], "text_id bigint, text string")
+    articles = spark.createDataFrame([(5, "x a b c d e f")], "doc_id bigint, text string")
+    found = dup.matching_passages(texts, articles, spark.createDataFrame([(1, 5)], "text_id bigint, doc_id bigint"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 5, 0, 5, 0, 11)]
