@@ -248,11 +248,12 @@ def lookup_hits(spark: SparkSession, source_dir: str, postings: DataFrame, out_d
                 checkpoint_dir: str, files_per_trigger: int = 30, trigger: str = "available"):
     """Answer lookup requests as they arrive: each micro-batch of requests
     is joined to the static index (fixed for the run)."""
+    numbered = se.with_numbers(postings)
     requests = (spark.readStream.schema(schemas.LOOKUP_REQUESTS)
                 .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        result = se.lookup_batch(se.request_phrases(batch), postings)
+        result = se.lookup_batch(se.request_phrases(batch), numbered)
         result.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id}")
 
     return _run(requests.writeStream.foreachBatch(answer), checkpoint_dir, trigger)
