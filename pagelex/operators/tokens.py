@@ -9,7 +9,9 @@ less than shuffling the postings or tokens made from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
@@ -45,54 +47,38 @@ def index_keys(docs: DataFrame, stop_words=(), text_col: str = "text") -> DataFr
 
 
 def view_index(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(doc_id, view_index): each token's (pos, char_start, char_end).
-
-    Offsets are 0-based, end-exclusive code point offsets into the text, so
-    ``substring(text, char_start + 1, char_end - char_start)`` is the token.
-    The text is cut into alternating token/separator pieces, and a running
-    sum of piece lengths over each document gives the offsets. Documents
-    without tokens (null or empty text included) get ``[]``.
-
-    ``docs`` should be partitioned by ``doc_id`` (see ``by_document``); the
-    window and the final grouping then run without another shuffle, and the
-    text itself is not carried through the exploded rows.
-    """
-    # Pieces and the parity of the first piece are computed once per
-    # document, in a projection of their own: expressions that sit next to
-    # a generator are evaluated per generated row.
-    p = tx.pieces(text_col)
-    cut = docs.select("doc_id", p.alias("pieces"))
-    first_is_token = F.when(F.size("pieces") > 0,
-                            tx.is_token_piece(F.try_element_at("pieces", F.lit(1)))).otherwise(True)
-    cut = cut.select("doc_id", "pieces", F.when(first_is_token, 0).otherwise(1).alias("off"))
-    exploded = cut.select("doc_id", "off", F.posexplode_outer("pieces").alias("i", "piece"))
-    w = (Window.partitionBy("doc_id").orderBy("i")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    located = exploded.select(
-        "doc_id", "i", "off",
-        F.length("piece").alias("len"),
-        F.sum(F.length("piece")).over(w).alias("end"),
-    )
-    is_token = F.col("i").isNotNull() & (((F.col("i") - F.col("off")) % 2) == 0)
-    entry = F.struct(
-        ((F.col("i") - F.col("off")) / 2).cast("int").alias("pos"),
-        (F.col("end") - F.col("len")).cast("int").alias("char_start"),
-        F.col("end").cast("int").alias("char_end"),
-    )
-    return (located.groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.when(is_token, entry))).alias("view_index")))
+    """(doc_id, view_index): each token's (pos, char_start, char_end), see
+    ``with_view_index``."""
+    return with_view_index(docs.select("doc_id", text_col), text_col).select("doc_id", "view_index")
 
 
 def with_view_index(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``view_index`` column added (``[]`` without tokens).
+    """``docs`` with a ``view_index`` column: each token's (pos, char_start, char_end).
 
-    ``docs`` must be partitioned by ``doc_id``: the view index is computed
-    from the same partitions and joined back without a new shuffle.
+    Offsets are 0-based, end-exclusive code point offsets into the text, so
+    ``substring(text, char_start + 1, char_end - char_start)`` is the token.
+    The text is cut into alternating token/separator pieces, and a running
+    sum of piece lengths gives the offsets, all within the row of a text.
+    Texts without tokens (null or empty ones included) get ``[]``.
     """
-    vi = view_index(docs.select("doc_id", text_col), text_col)
-    empty = F.array().cast("array<struct<pos:int,char_start:int,char_end:int>>")
-    return (docs.join(vi, "doc_id", "left")
-            .withColumn("view_index", F.coalesce("view_index", empty)))
+    @F.pandas_udf("array<int>")
+    def running_sums(lengths: pd.Series) -> pd.Series:
+        return lengths.map(lambda x: np.cumsum(x, dtype=np.int32))
+
+    cut = docs.withColumn("_pieces", tx.pieces(text_col))
+    # The first piece may be a separator; then tokens have odd places.
+    off = F.when(F.size("_pieces") > 0, F.when(tx.is_token_piece(F.get("_pieces", F.lit(0))), 0).otherwise(1)).otherwise(0)
+    cut = cut.select(*docs.columns, off.alias("_off"), F.transform("_pieces", lambda p: F.length(p)).alias("_lengths"))
+    ends = cut.withColumn("_ends", running_sums("_lengths"))
+    count = F.floor((F.size("_ends") - F.col("_off") + 1) / 2).cast("int")
+
+    def entry(pos: Column) -> Column:
+        place = pos * 2 + F.col("_off")
+        end = F.get("_ends", place)
+        return F.struct(pos.alias("pos"), (end - F.get("_lengths", place)).alias("char_start"), end.alias("char_end"))
+
+    positions = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return ends.select(*docs.columns, F.transform(positions, entry).alias("view_index"))
 
 
 def document_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
