@@ -1,29 +1,28 @@
 """Articles that resemble each other most in their vocabulary.
 
 Every article is a vector of its terms' weights, and the similarity of two is the
-cosine between them. Rare terms name few pairs, but words such as articles and
-pronouns would pair everything with everything. They are left out of the search
-wherever they cannot decide it:
-
-1. Articles with the same words in the same numbers form one class, which is
-   compared with others once.
-2. Rare terms name some likely relatives of each class. The similarities of these
-   few show what its k-th best reaches at least.
-3. A class leaves out its commonest terms as long as these could not reach that
-   similarity even with a perfect match. All classes sharing another term with it
-   are candidates.
-4. Candidates that could still get there are compared on the terms left out too.
+cosine between them. Articles with the same words in the same numbers form one
+class, which is compared with others once.
+
+Frequent words relate everything to everything, so pairs are never made into rows.
+The classes are dealt into blocks of some thousands. For each two blocks, a task
+multiplies their weights as matrices and keeps the best of each class. The work grows
+with the square of the classes; the memory of a task doesn't grow.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelex.session import work_dir
 
-#: Similarities are compared with this much room for rounding.
-MARGIN = 1e-8
+#: Most classes of a block, but for chance; few classes still make several blocks.
+BLOCK = 4096
+#: Terms that are multiplied at once.
+TERMS = 256
 
 
 def _written(rows: DataFrame, name: str) -> DataFrame:
@@ -41,52 +40,78 @@ def classes(postings: DataFrame) -> DataFrame:
 
 
 def class_weights(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """(class, term, weight, spread): tf * ln(N / df) of each term, divided by the
-    length of the class's vector, and the number of classes with that term. Terms
-    that every article has weigh nothing and are left out."""
+    """(class, term, weight): tf * ln(N / df) of each term, divided by the
+    length of the class's vector. Terms that every article has weigh nothing and are
+    left out."""
     articles = members.agg(F.count(F.lit(1)).alias("n"))
     firsts = members.where("doc_id = class").select("doc_id")
     counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     raw = (postings.join(firsts, "doc_id", "left_semi").join(counts, "term").join(F.broadcast(articles)).where("df < n")
            .select(F.col("doc_id").alias("class"), "term", (F.size("positions") * F.log(F.col("n") / F.col("df"))).alias("raw")))
     lengths = raw.groupBy("class").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"))
-    spread = raw.groupBy("term").agg(F.count(F.lit(1)).alias("spread"))
-    return raw.join(lengths, "class").join(spread, "term").select("class", "term", (F.col("raw") / F.col("length")).alias("weight"), "spread")
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(class, other, score): summed products of the terms two classes share."""
-    others = right.select("term", F.col("class").alias("other"), F.col("weight").alias("theirs"))
-    return (left.join(others, "term").where(F.col("class") != F.col("other"))
-            .groupBy("class", "other").agg(F.sum(F.col("weight") * F.col("theirs")).alias("score")))
-
-
-def _compared(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """(class, other, score): the product of each term that given pairs share."""
-    theirs = right.select(F.col("class").alias("other"), "term", F.col("weight").alias("theirs"))
-    return (pairs.select("class", "other").join(left.select("class", "term", "weight"), "class").join(theirs, ["other", "term"])
-            .select("class", "other", (F.col("weight") * F.col("theirs")).alias("score")))
-
-
-def similar_classes(weights: DataFrame, k: int = 10, rare: int = 30) -> DataFrame:
+    return raw.join(lengths, "class").select("class", "term", (F.col("raw") / F.col("length")).alias("weight"))
+
+
+def _similarities(one: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
+    """The summed products of two blocks: a row for each class of ``one``, a column
+    for each of ``other``."""
+    rows, columns = (1 + max(int(p.max()) for p in block["places"]) for block in (one, other))
+    found = np.zeros((rows, columns))
+    shared = one.merge(other, on="term", suffixes=("", "_other"))
+    frequent = []
+    for ours, weights, theirs, others in zip(shared["places"], shared["weights"], shared["places_other"], shared["weights_other"]):
+        if len(ours) * len(theirs) * 100 > rows * columns:
+            frequent.append((ours, weights, theirs, others))
+        else:
+            found[np.ix_(ours, theirs)] += np.outer(weights, others)
+    for start in range(0, len(frequent), TERMS):
+        some = frequent[start:start + TERMS]
+        left, right = np.zeros((rows, len(some))), np.zeros((len(some), columns))
+        for i, (ours, weights, theirs, others) in enumerate(some):
+            left[ours, i], right[i, theirs] = weights, others
+        found += left @ right
+    return np.round(found, 9)
+
+
+def _best(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` largest numbers above 0 in each row, the first of equal ones."""
+    least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.zeros(len(found))
+    row, column = np.nonzero((found > 0) & (found >= least[:, None]))
+    order = np.lexsort((column, -found[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[place < k], column[place < k]
+
+
+def similar_classes(weights: DataFrame, k: int = 10) -> DataFrame:
     """(class, other, similarity): the ``k`` most similar classes of each, and
-    possibly more. Terms of up to ``rare`` classes name the first relatives."""
-    few = weights.where(F.col("spread") <= rare)
-    best = Window.partitionBy("class").orderBy(F.desc("score"), "other")
-    likely = _products(few, few).withColumn("place", F.row_number().over(best)).where(F.col("place") <= 3 * k).select("class", "other")
-    floors = (_compared(likely, weights, weights).groupBy("class", "other").agg(F.sum("score").alias("score"))
-              .withColumn("place", F.row_number().over(best)).where(F.col("place") == k).select("class", (F.col("score") - MARGIN).alias("floor")))
-    # The length of a class's vector from each term to its commonest one.
-    onwards = Window.partitionBy("class").orderBy(F.desc("spread"), "term").rowsBetween(Window.unboundedPreceding, 0)
-    reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards))
-    split = _written(weights.withColumn("reach", reach).join(floors, "class", "left")
-                     .withColumn("left_out", F.coalesce(F.col("reach") < F.col("floor"), F.lit(False))), "related-terms")
-    limits = split.groupBy("class").agg(F.max("floor").alias("floor"), F.coalesce(F.max(F.when(F.col("left_out"), F.col("reach"))), F.lit(0.0)).alias("rest"))
-    found = _written(_products(split.where("not left_out"), weights).join(limits, "class")
-                     .where(F.col("floor").isNull() | (F.col("score") + F.col("rest") >= F.col("floor")))
-                     .select("class", "other", "score"), "related-candidates")
-    more = _compared(found, split.where("left_out"), weights)
-    return found.unionByName(more).groupBy("class", "other").agg(F.round(F.sum("score"), 9).alias("similarity")).where("similarity > 0")
+    possibly more."""
+    classes = weights.select("class").distinct()
+    n = classes.count()
+    blocks = max(n // BLOCK, min(n // 256, 7)) + 1
+    place = F.row_number().over(Window.partitionBy("block").orderBy("class")) - 1
+    placed = _written(classes.withColumn("block", F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int")).withColumn("place", place), "related-places")
+    packed = _written(weights.join(placed, "class").groupBy("block", "term").agg(F.collect_list(F.struct("place", "weight")).alias("found"))
+                      .select("block", "term", F.col("found.place").alias("places"), F.col("found.weight").alias("weights")), "related-blocks")
+    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    paired = packed.withColumn("partner", partner).select(F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"), "*")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        first, second = int(rows["first"].iloc[0]), int(rows["second"].iloc[0])
+        one, other = (rows.loc[rows["block"] == b, ["term", "places", "weights"]] for b in (first, second))
+        out = []
+        if len(one) and len(other):
+            found = _similarities(one, other)
+            if first == second:
+                np.fill_diagonal(found, 0)
+            for a, b, scores in ((first, second, found), (second, first, found.T))[:1 + (first != second)]:
+                row, column = _best(scores, k)
+                out.append(pd.DataFrame({"block": a, "place": row, "other_block": b, "other_place": column, "similarity": scores[row, column]}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["block", "place", "other_block", "other_place", "similarity"])
+
+    near = paired.groupBy("first", "second").applyInPandas(compare, "block int, place int, other_block int, other_place int, similarity double")
+    others = placed.select(F.col("class").alias("other"), F.col("block").alias("other_block"), F.col("place").alias("other_place"))
+    return near.join(placed, ["block", "place"]).join(others, ["other_block", "other_place"]).select("class", "other", "similarity")
 
 
 def related_articles(postings: DataFrame, k: int = 10) -> DataFrame:
