@@ -7,8 +7,8 @@ position of its first term.
 
 Each document is tokenized once into a term array; the sizes are exploded
 on that array, so all sizes share one tokenization. Documents are
-partitioned by ``doc_id`` first, so gathering each hash's positions and
-nesting a document's table run without another shuffle.
+partitioned by ``doc_id`` first, so gathering each hash's positions runs
+without another shuffle.
 """
 
 from __future__ import annotations
@@ -28,12 +28,16 @@ def term_arrays(docs: DataFrame, text_col: str = "text", partitions: int | None
     return local.select("doc_id", tx.terms(text_col).alias("terms"))
 
 
-def with_sizes(arrays: DataFrame, sizes=DEFAULT_SIZES) -> DataFrame:
-    """One row per (size, document) with at least ``n`` terms."""
+def checked_sizes(sizes) -> list[int]:
     for n in sizes:
         if int(n) < 1:
             raise ValueError(f"n-gram size must be at least 1, got {n}")
-    return (arrays.select(F.explode(F.array(*[F.lit(int(n)) for n in sizes])).alias("n"),
+    return [int(n) for n in sizes]
+
+
+def with_sizes(arrays: DataFrame, sizes=DEFAULT_SIZES) -> DataFrame:
+    """One row per (size, document) with at least ``n`` terms."""
+    return (arrays.select(F.explode(F.array(*[F.lit(int(n)) for n in checked_sizes(sizes)])).alias("n"),
                           "doc_id", "terms")
             .where(F.size("terms") >= F.col("n")))
 
@@ -59,18 +63,32 @@ def forward_reference(occurrences: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("pos")).alias("occurs")))
 
 
-def nest_records(table: DataFrame) -> DataFrame:
-    """(n, doc_id, hashes): a document's table as ``[{hash, occurs}]``
-    sorted by hash, one record per size and document."""
-    return (table.groupBy("n", "doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("hash", "occurs"))).alias("hashes")))
-
-
 def ngram_records(docs: DataFrame, sizes=DEFAULT_SIZES, text_col: str = "text") -> DataFrame:
     """All n-gram records of ``docs`` for the given sizes; documents with
-    fewer than ``n`` terms get no record of that size."""
-    sized = with_sizes(term_arrays(docs, text_col), sizes)
-    return nest_records(forward_reference(hash_occurrences(sized)))
+    fewer than ``n`` terms get no record of that size.
+
+    The n-grams of a document are sorted and grouped within its row, so no row
+    is made for each of them."""
+    texts = docs.groupBy("doc_id").agg(F.collect_list(text_col).alias("texts"))
+    arrays = texts.select("doc_id", F.transform("texts", lambda t: tx.terms(t)).alias("texts"))
+    # All sizes share the terms; those of one size make a row of their own.
+    sized = arrays.select("doc_id", "texts", F.explode(F.array(*[F.lit(int(n)) for n in checked_sizes(sizes)])).alias("n"))
+    # A filter on the n-grams themselves would be pushed below them and hash them twice.
+    sized = sized.where(F.exists("texts", lambda terms: F.size(terms) >= F.col("n")))
+    grams = F.flatten(F.transform("texts", lambda terms: F.transform(
+        tx.ngram_hashes(terms, F.col("n")), lambda h, i: F.struct(h.alias("hash"), i.alias("pos")))))
+    ordered = sized.select("n", "doc_id", F.sort_array(grams).alias("grams"))
+    # Where each distinct hash begins among the sorted n-grams.
+    begins = F.filter(F.sequence(F.lit(0), F.size("grams") - 1),
+                      lambda i: (i == 0) | (F.get("grams", i)["hash"] != F.get("grams", i - 1)["hash"]))
+
+    def entry(begin: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("begins", i + 1), F.size("grams"))
+        return F.struct(F.get("grams", begin)["hash"].alias("hash"),
+                        F.transform(F.slice("grams", begin + 1, end - begin), lambda g: g["pos"]).alias("occurs"))
+
+    return (ordered.withColumn("begins", begins)
+            .select("n", "doc_id", F.transform("begins", entry).alias("hashes")))
 
 
 def size_counts(docs: DataFrame, sizes=DEFAULT_SIZES, text_col: str = "text") -> DataFrame:
