@@ -64,11 +64,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the 400-byte strings that occur more than once."""
-    cleaned = substrings.remove_repeated_strings(_by_key(docs), length=400, with_text=True).where("n_removed > 0")
-    changed = _written(cleaned.select("doc_id", "text").dropDuplicates(["doc_id"]), "cleaned")
-    text = F.coalesce(changed["text"], docs["text"])
-    columns = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return docs.join(changed, _key(docs) == changed["doc_id"], "left").select([columns.get(c, docs[c]).alias(c) for c in docs.columns])
+    # The other columns travel with the text, so no join has to bring them together again.
+    others = F.struct(F.col("text").isNull().alias("no_text"), *[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = substrings.remove_repeated_strings(docs.select(F.lit(0).alias("doc_id"), "text", others), length=400, with_text=True)
+    columns = {"text": F.when(~F.col("others.no_text"), F.col("text"))}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(F.col("others.no_text"), F.lit(None)).otherwise(F.length("text")).cast("bigint")
+    return cleaned.select([columns.get(c, F.col(f"others.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -51,3 +51,11 @@ def test_different_texts_stay_whatever_their_ids(spark, tiny):
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, tiny).checkpoint()
     assert sorted((x.text, x.doc_id or 0) for x in docs.collect()) == sorted(zip(texts, [0, 0, 0, 7, 7, 8]))
+
+
+def test_repeated_strings_are_removed_without_a_second_look_at_the_documents(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    cleaned = corpus_pipeline.remove_repeated_strings(spark, docs, tiny)
+    assert not set(cleaned.inputFiles()) & set(docs.inputFiles())
+    kept = [c for c in docs.columns if c not in ("text", "n_chars")]
+    assert sorted(cleaned.select(kept).collect(), key=str) == sorted(docs.select(kept).collect(), key=str)
