@@ -42,3 +42,13 @@ def test_no_text_is_shuffled_for_words_and_titles(spark, tiny):
             nodes += [children.apply(i) for i in range(children.size())]
             if node.nodeName() == "AdaptiveSparkPlan":
                 nodes.append(node.initialPlan())
+
+
+def test_records_and_ranges_need_no_row_for_each_word(spark, tiny):
+    arts = spark.read.parquet(f"{tiny}/article_store.parquet").select("doc_id", "text")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "posexplode" not in plan(ng.ngram_records(arts, (5, 7, 10)))
+    assert "posexplode" not in plan(tk.view_index(arts))

@@ -49,3 +49,17 @@ def test_copies_and_articles_without_weight(spark):
         same(got, plain_related(postings.collect(), k))
     assert [r.related_id for r in got if r.doc_id == 2] == [0, 1, 3, 4, 5, 6, 7, 8, 9, 10]
     assert related.related_articles(postings.where("false")).count() == 0
+
+
+def test_pairs_are_not_kept_beyond_the_best(spark):
+    """Texts made up for the test: 60 articles that all share a word with each other."""
+    docs = spark.createDataFrame([(i, f"common word{i}") for i in range(60)] + [(60, "other")], "doc_id bigint, text string")
+    postings = ix.build_postings(docs)
+    weights = related.class_weights(postings, related.classes(postings))
+    assert related.similar_classes(weights, 2).count() == 60 * 2
+
+
+def test_several_blocks_give_the_same(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(related, "BLOCK", 20)
+    folder = f"{data_dir}/sf0.001"
+    same(search.related_articles(spark, folder).collect(), plain_related(search.stored_index(spark, folder).collect()))

@@ -101,3 +101,9 @@ def test_failed_rebuild_keeps_old_ngrams(spark, scratch):
     assert sorted(map(str, store.read_ngrams(spark, scratch).collect())) == sorted(map(str, old.collect()))
     store.write_ngrams(records([(5, 2, [("c", [0])])]), scratch, (5, 7))
     assert [(r.n, r.doc_id) for r in store.read_ngrams(spark, scratch).collect()] == [(5, 2)]
+
+
+def test_ngram_records_are_packed_well(spark, scratch):
+    records = spark.createDataFrame([(5, 1, [("a", [0])])], schemas.NGRAMS)
+    store.write_ngrams(records, scratch, (5,))
+    assert glob.glob(f"{scratch}/n=5/*.zstd.parquet")
