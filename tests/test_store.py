@@ -1,7 +1,10 @@
 """Stored tables: key checks, appends and per-size n-gram partitions."""
 
 import glob
+import json
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +110,30 @@ def test_ngram_records_are_packed_well(spark, scratch):
     records = spark.createDataFrame([(5, 1, [("a", [0])])], schemas.NGRAMS)
     store.write_ngrams(records, scratch, (5,))
     assert glob.glob(f"{scratch}/n=5/*.zstd.parquet")
+
+
+def test_records_are_not_sorted_to_be_written(scratch):
+    """Whole records, sorted by size, would spill once they outgrow a task's memory."""
+    script = """
+import sys
+from pagelex.session import build_session
+from pagelex.sources import store
+spark = build_session("local[1]", 1, extra={"spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1],
+                                            "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+                                            # Anything that is sorted spills.
+                                            "spark.shuffle.spill.numElementsForceSpillThreshold": "1"})
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+before = spark.conf.get(OPEN_FILES)
+rows = [(n, d, [("a", [0])]) for d in range(3) for n in (5, 7)]
+store.write_ngrams(spark.createDataFrame(rows, "n int, doc_id bigint, hashes array<struct<hash:string,occurs:array<int>>>"), sys.argv[1] + "/ngrams", (5, 7))
+assert spark.conf.get(OPEN_FILES) == before
+assert store.read_ngrams(spark, sys.argv[1] + "/ngrams").count() == 6
+spark.stop()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(store.__file__)))
+    subprocess.run([sys.executable, "-c", script, scratch], check=True, env=os.environ | {"PYTHONPATH": os.path.dirname(root)})
+    (log,) = glob.glob(f"{scratch}/local-*")
+    with open(log) as events:
+        tasks = [e["Task Metrics"] for e in map(json.loads, events) if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Bytes Written"] for t in tasks) > 0
+    assert sum(t["Memory Bytes Spilled"] for t in tasks) == 0
