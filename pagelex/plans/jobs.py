@@ -227,9 +227,9 @@ def corpus_build_job(spark: SparkSession, dump_path: str, out_dir: str, n: int =
     postings = store.read_postings(spark, index_path)
     records = store.read_ngrams(spark, ngrams_path).where(F.col("n") == n)
     terms = postings.groupBy("doc_id").agg(F.count(F.lit(1)).alias("terms"))
+    # Only the positions are read, not the much longer hashes.
     grams = records.select(
-        "doc_id", F.aggregate(F.transform("hashes", lambda h: F.size(h["occurs"])), F.lit(0),
-                              lambda a, x: a + x).alias("ngrams"))
+        "doc_id", F.aggregate("hashes.occurs", F.lit(0), lambda total, occurs: total + F.size(occurs)).alias("ngrams"))
     return (documents.select("doc_id", F.size("view_index").alias("tokens"))
             .join(terms, "doc_id", "left").join(grams, "doc_id", "left")
             .select("doc_id", F.col("tokens").cast("int").alias("tokens"),

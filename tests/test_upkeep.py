@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelex.operators import index as ix
 from pagelex.operators import ngrams as ng
-from pagelex.plans import stored, tables, upkeep
+from pagelex.plans import jobs, stored, tables, upkeep
 from pagelex.sources import generations
 
 ARTICLES = "doc_id bigint, title string, text string"
@@ -79,3 +79,17 @@ def test_deleted_articles_leave_the_index(spark, tiny, odd, scratch):
         assert files(f"{path}/rows/generation=0") == before
         compacted = upkeep.index_tombstones(spark, folder)
         assert compacted.exceptAll(want).isEmpty() and want.exceptAll(compacted).isEmpty()
+
+
+def test_corpus_build_counts_ngrams_by_their_positions(spark, scratch):
+    with open(f"{scratch}/dump.xml", "w") as dump:
+        dump.write("<mediawiki><page><title>A</title><ns>0</ns><id>1</id><revision><id>1</id>"
+                   "<text>eins zwei drei vier fünf sechs</text></revision></page></mediawiki>")
+    built = jobs.corpus_build_job(spark, f"{scratch}/dump.xml", f"{scratch}/out")
+    assert [tuple(r) for r in built.collect()] == [(1, 6, 6, 2)]
+    assert reads_positions_only(built)
+
+
+def reads_positions_only(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "array<struct<occurs:array<int>>>" in plan and "struct<hash:" not in plan
