@@ -32,7 +32,7 @@ def _replace(documents: DataFrame, texts: DataFrame, corpus_dir: str, n: int) ->
     come last: until they are written, a new run finds the same changes again."""
     texts = texts.select("doc_id", "text")
     generations.change(f"{corpus_dir}/index", ix.build_postings(texts), texts, store.write_sorted_postings)
-    generations.change(f"{corpus_dir}/ngrams", ng.ngram_records(texts, (n,)), texts)
+    generations.change(f"{corpus_dir}/ngrams", ng.ngram_records(texts, (n,)), texts, store.write_records)
     generations.change(f"{corpus_dir}/documents", documents.select("doc_id", "title", "text", "source"), documents)
 
 
@@ -69,8 +69,9 @@ def corpus_sizes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     index positions, postings and n-gram occurrences."""
     terms = generations.read(spark, f"{corpus_dir}/index").groupBy("doc_id").agg(
         F.sum(F.size("positions")).alias("tokens"), F.count(F.lit(1)).alias("terms"))
-    occurrences = F.aggregate("hashes", F.lit(0), lambda total, h: total + F.size(h["occurs"]))
-    grams = generations.read(spark, f"{corpus_dir}/ngrams").select("doc_id", occurrences.alias("ngrams"))
+    # Only the positions are read, not the much longer hashes.
+    occurrences = F.aggregate("hashes.occurs", F.lit(0), lambda total, occurs: total + F.size(occurs))
+    grams = generations.read(spark, f"{corpus_dir}/ngrams", "doc_id bigint, hashes array<struct<occurs:array<int>>>").select("doc_id", occurrences.alias("ngrams"))
     counts = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("tokens", "terms", "ngrams")]
     return (generations.read(spark, f"{corpus_dir}/documents").select("doc_id", "title", "source")
             .join(terms, "doc_id", "left").join(grams, "doc_id", "left").select("doc_id", "title", "source", *counts))

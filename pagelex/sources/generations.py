@@ -48,12 +48,14 @@ def change(path: str, added: DataFrame, removed: DataFrame | None = None, write:
     _write(spark.range(1), f"{path}/committed/generation={number}")
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that count, without those of removed documents."""
+def read(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+    """The rows that count, without those of removed documents. ``columns``, a
+    schema with doc_id, leaves columns and fields of structs in the files unread."""
     last = latest(spark, path)
     if last < 0:
         raise ValueError(f"there is no table in {path}")
-    rows = spark.read.parquet(f"{path}/rows").where(F.col("generation") <= last)
+    reader = spark.read.schema(f"{columns}, generation int") if columns else spark.read
+    rows = reader.parquet(f"{path}/rows").where(F.col("generation") <= last)
     removed = (spark.read.schema("doc_id bigint, generation int").parquet(f"{path}/deleted").where(F.col("generation") <= last)
                .groupBy(F.col("doc_id").alias("removed_id")).agg(F.max("generation").alias("removed_at")))
     later = (F.col("doc_id") == F.col("removed_id")) & (F.col("generation") < F.col("removed_at"))

@@ -81,6 +81,15 @@ def test_deleted_articles_leave_the_index(spark, tiny, odd, scratch):
         assert compacted.exceptAll(want).isEmpty() and want.exceptAll(compacted).isEmpty()
 
 
+def test_records_of_a_corpus_are_small_to_write_and_read(spark, scratch):
+    articles = spark.createDataFrame([(1, "a", "eins zwei drei vier fünf sechs")], ARTICLES)
+    upkeep.create_corpus(articles, scratch)
+    written = [f for f in files(f"{scratch}/ngrams/rows") if f.endswith(".parquet")]
+    assert written and all(f.endswith(".zstd.parquet") for f in written)
+    # Counting n-grams takes their positions, not their hashes.
+    assert reads_positions_only(upkeep.corpus_sizes(spark, scratch))
+
+
 def test_corpus_build_counts_ngrams_by_their_positions(spark, scratch):
     with open(f"{scratch}/dump.xml", "w") as dump:
         dump.write("<mediawiki><page><title>A</title><ns>0</ns><id>1</id><revision><id>1</id>"
