@@ -1,10 +1,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pagelex.llm import packing, plans, shards
+from pagelex.llm import packing, plans, shards, tokens
+from pagelex.llm.workers import slices
 
 SCHEMA = "doc_id bigint, text string, source string, ids string"
 
@@ -112,3 +114,20 @@ def test_queries_run(spark, tiny):
     stored, packed = plans.token_store(spark, tiny), plans.packed_sequences(spark, tiny)
     assert stored.agg({"n_tokens": "sum"}).first() == packed.agg({"length": "sum"}).first()
     assert stored.count() == packed.select("doc_id").distinct().count()
+
+
+def test_encoder_keeps_few_words_and_the_recent_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    with open(shards.default_tokenizer(), encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    # Made-up texts of new words, with one word that all of them have.
+    texts = ["often " + " ".join(f"{chr(97 + i)}{chr(97 + k)}word" for k in range(8)) for i in range(20)]
+    for text in texts:
+        ids, = encoder.encode(pa.array([text]), 1)
+        assert ids.tolist() == encoded(text).tolist()
+        assert "often" in encoder.cache and len(encoder.cache) + len(encoder.older) <= 40
+
+
+def test_long_batches_are_encoded_in_small_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * (1 << 20)] * 6)], ["text"])
+    assert [part.num_rows for part in slices(batch, "text")] == [2, 2, 2]
