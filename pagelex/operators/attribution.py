@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelex.functions import text as tx
-from pagelex.operators import tokens as tk
-from pagelex.operators.duplicates import fingerprint_occurrences
+from pagelex.operators.duplicates import distinct_fingerprints, fingerprint_occurrences
 from pagelex.session import ship_package, work_dir
 
 TURNS_SCHEMA = "text_id bigint, turn int, doc_id bigint, positions array<int>"
@@ -28,10 +27,12 @@ TURNS_SCHEMA = "text_id bigint, turn int, doc_id bigint, positions array<int>"
 def covered_positions(suspects: DataFrame, articles: DataFrame, pairs: DataFrame, n: int = 5) -> DataFrame:
     """(text_id, doc_id, positions): the term positions of a text that lie in an
     n-gram which the article has too, for the given pairs."""
-    sources = tk.by_document(articles.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    known = fingerprint_occurrences(sources, "doc_id", n).select("doc_id", "hash").distinct()
-    starts = (fingerprint_occurrences(suspects, "text_id", n).join(pairs.select("text_id", "doc_id"), "text_id")
-              .join(known, ["doc_id", "hash"], "left_semi").groupBy("text_id", "doc_id").agg(F.collect_list("pos").alias("starts")))
+    sources = articles.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Texts and articles meet at the n-grams they share. Pairs come in after that:
+    # before, every n-gram of a text would have to move once for each of its articles.
+    starts = (fingerprint_occurrences(suspects, "text_id", n).join(distinct_fingerprints(sources, "doc_id", n).hint("merge"), "hash")
+              .join(pairs.select("text_id", "doc_id").distinct(), ["text_id", "doc_id"], "left_semi")
+              .groupBy("text_id", "doc_id").agg(F.collect_list("pos").alias("starts")))
     return starts.select("text_id", "doc_id", F.array_distinct(F.flatten(
         F.transform("starts", lambda p: F.sequence(p, p + n - 1)))).alias("positions"))
 
